@@ -5,6 +5,7 @@ from tripmart.functions.columns import (
     exact_number,
     feed_file_name,
     file_period,
+    file_period_code,
     file_period_month,
     file_period_start,
     finite,
@@ -24,7 +25,7 @@ from tripmart.functions.columns import (
 )
 
 __all__ = [
-    "double_text", "exact_number", "feed_file_name", "file_period", "file_period_month",
+    "double_text", "exact_number", "feed_file_name", "file_period", "file_period_code", "file_period_month",
     "file_period_start", "finite", "lineage_tag", "month_start", "nullify_tokens", "parse_number",
     "parse_timestamp", "payment_label", "relabel_service_zone", "row_fingerprint", "safe_int",
     "strict_double", "surrogate_key", "timestamp_text", "wall_clock",

@@ -1,8 +1,10 @@
-"""Column expressions: every scalar rule of the project, as built-in Spark functions.
+"""Column expressions: every scalar rule of the project, as built-in Spark SQL.
 
-Each function takes and returns a ``Column`` so it stays inside whole-stage codegen; none of
-them is a Python UDF. Strict conversions fail the job through ``raise_error`` rather than
-relying on the session's ANSI setting, so a bad value stops a load in any configuration.
+Each function takes a column name and returns a ``Column``. The expression is written as one
+SQL snippet and parsed by Spark in a single call, so building wide projections stays cheap
+and the result stays inside whole-stage codegen; none of them is a Python UDF. Strict
+conversions fail the job through ``raise_error`` rather than relying on the session's ANSI
+setting, so a bad value stops a load in any configuration.
 """
 
 from __future__ import annotations
@@ -27,153 +29,211 @@ PERIOD_PATTERN = r"_tripdata_(\d{4})-(\d{2})"
 # A feed file name anywhere in a path.
 FEED_FILE_PATTERN = r"([A-Za-z0-9]+_tripdata_\d{4}-\d{2}(?:_\d+)?\.csv(?:\.gz)?)"
 
-_EDGE_SPACE = r"^\s+|\s+$"
 
+def lit_sql(text: str) -> str:
+    """A SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def name_sql(name: str) -> str:
+    """A column reference in SQL (back-quoted; dotted names address struct fields)."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
-def parse_timestamp(c) -> Column:
+
+def _expr(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def parse_timestamp_sql(c: str) -> str:
+    return (f"CASE WHEN {c} RLIKE {lit_sql(TIMESTAMP_PATTERN)} "
+            f"THEN TRY_CAST({c} AS TIMESTAMP_NTZ) END")
+
+
+def parse_timestamp(name: str) -> Column:
     """Text to a zone-less timestamp; text that is not a valid calendar time becomes NULL."""
-    c = _col(c)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+    return _expr(parse_timestamp_sql(name_sql(name)))
+
 
+def parse_number_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE {lit_sql(NUMBER_PATTERN)} THEN TRY_CAST({c} AS DOUBLE) END"
 
-def parse_number(c) -> Column:
+
+def parse_number(name: str) -> Column:
     """Text to a double when it is a decimal number (edge white space allowed), else NULL.
 
     The value may still be infinite when an exponent overflows; ``finite`` removes that.
     """
-    c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return _expr(parse_number_sql(name_sql(name)))
+
 
+def finite_sql(c: str) -> str:
+    return f"CASE WHEN abs({c}) < CAST('Infinity' AS DOUBLE) THEN {c} END"
 
-def finite(x) -> Column:
+
+def finite(name: str) -> Column:
     """The value when it is a finite double, else NULL."""
-    x = _col(x)
-    return F.when(F.abs(x) < F.lit(float("inf")), x)
+    return _expr(finite_sql(name_sql(name)))
+
 
+def nullify_tokens_sql(c: str, tokens=NULL_TOKENS) -> str:
+    listed = ", ".join(lit_sql(t) for t in tokens)
+    return f"CASE WHEN {c} IN ({listed}) THEN NULL ELSE {c} END"
 
-def nullify_tokens(c, tokens=NULL_TOKENS) -> Column:
+
+def nullify_tokens(name: str, tokens=NULL_TOKENS) -> Column:
     """A whole cell equal to a placeholder token becomes NULL; other text is kept exactly."""
-    c = _col(c)
-    return F.when(~c.isin(*tokens), c)
+    return _expr(nullify_tokens_sql(name_sql(name), tokens))
 
 
-def strict_double(c, what: str) -> Column:
-    """Text to a double, failing the job on text that is not a number. NULL stays NULL."""
-    c = _col(c)
-    x = F.regexp_replace(c, _EDGE_SPACE, "").try_cast("double")
-    return F.when(c.isNotNull() & x.isNull(),
-                  F.raise_error(F.concat(F.lit(f"{what}: not a number: "), c))).otherwise(x)
+def strict_double_sql(c: str, what: str) -> str:
+    msg = lit_sql(f"{what}: not a number: ")
+    return (f"CASE WHEN {c} IS NOT NULL AND TRY_CAST({c} AS DOUBLE) IS NULL "
+            f"THEN raise_error(concat({msg}, {c})) ELSE TRY_CAST({c} AS DOUBLE) END")
 
 
-def double_text(c) -> Column:
+def strict_double(name: str, what: str) -> Column:
+    """Text to a double, failing the job on text that is not a number. NULL stays NULL."""
+    return _expr(strict_double_sql(name_sql(name), what))
+
+
+def double_text_sql(c: str) -> str:
+    s = f"CAST({c} AS STRING)"
+    mantissa = f"substring_index({s}, 'E', 1)"
+    unsigned = f"regexp_replace({mantissa}, '^-', '')"
+    digits = f"regexp_replace(replace({unsigned}, '.', ''), '0+$', '')"
+    point = f"(instr({unsigned}, '.') - 1 + CAST(substring_index({s}, 'E', -1) AS INT))"
+    n = f"length({digits})"
+    body = (f"CASE WHEN {point} <= 0 THEN concat('0.', repeat('0', -{point}), {digits}) "
+            f"WHEN {point} >= {n} THEN concat({digits}, repeat('0', {point} - {n})) "
+            f"ELSE concat(substring({digits}, 1, {point}), '.', "
+            f"substring({digits}, {point} + 1)) END")
+    sign = f"CASE WHEN startswith({mantissa}, '-') THEN '-' ELSE '' END"
+    return (f"CASE WHEN {s} LIKE '%E%' THEN concat({sign}, {body}) "
+            f"WHEN endswith({s}, '.0') THEN substring({s}, 1, length({s}) - 2) ELSE {s} END")
+
+
+def double_text(name: str) -> Column:
     """Shortest decimal text of a double, without exponent and without a trailing ``.0``.
 
     Spark prints doubles with Java's shortest round-trip digits, switching to ``E`` notation
     outside 1e-3..1e7; that form is expanded here into plain digits.
     """
-    c = _col(c)
-    s = c.cast("string")
-    plain = F.regexp_replace(s, r"\.0$", "")
-    mantissa = F.substring_index(s, "E", 1)
-    exponent = F.substring_index(s, "E", -1).cast("int")
-    negative = mantissa.startswith("-")
-    unsigned = F.regexp_replace(mantissa, "^-", "")
-    digits = F.regexp_replace(F.regexp_replace(unsigned, r"\.", ""), "0+$", "")
-    int_digits = F.instr(unsigned, ".") - F.lit(1) + exponent
-    n = F.length(digits)
-    body = (
-        F.when(int_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -int_digits), digits))
-        .when(int_digits >= n, F.concat(digits, F.repeat(F.lit("0"), int_digits - n)))
-        .otherwise(F.concat(digits.substr(F.lit(1), int_digits), F.lit("."),
-                            digits.substr(int_digits + 1, n)))
-    )
-    expanded = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
-    return F.when(s.contains("E"), expanded).otherwise(plain)
-
-
-def timestamp_text(c) -> Column:
+    return _expr(double_text_sql(name_sql(name)))
+
+
+def timestamp_text(name: str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` plus fractional digits without trailing zeros when not whole."""
-    return _col(c).cast("string")
+    return _expr(f"CAST({name_sql(name)} AS STRING)")
+
 
+def row_fingerprint_sql(parts: list[str], sep: str = "") -> str:
+    joined = ", ".join(f"coalesce({p}, '')" for p in parts)
+    return f"md5(concat_ws({lit_sql(sep)}, {joined}))"
 
-def row_fingerprint(*parts, sep: str = "") -> Column:
-    """Lower-case hex MD5 of text parts joined by ``sep`` (none by default); NULL is empty."""
-    return F.md5(F.concat_ws(sep, *[F.coalesce(_col(p), F.lit("")) for p in parts]))
 
+def row_fingerprint(*parts: str, sep: str = "") -> Column:
+    """Lower-case hex MD5 of SQL text parts joined by ``sep`` (none by default); NULL is empty."""
+    return _expr(row_fingerprint_sql(list(parts), sep))
 
-def surrogate_key(*cols) -> Column:
-    """MD5 of the parts' text joined by ``-``; a NULL part is written as a fixed token."""
-    return F.md5(F.concat_ws("-", *[F.coalesce(_col(c).cast("string"), F.lit(SURROGATE_NULL))
-                                    for c in cols]))
 
+def surrogate_key(*names: str) -> Column:
+    """MD5 of the columns' text joined by ``-``; a NULL part is written as a fixed token."""
+    parts = ", ".join(f"coalesce(CAST({name_sql(n)} AS STRING), {lit_sql(SURROGATE_NULL)})"
+                      for n in names)
+    return _expr(f"md5(concat_ws('-', {parts}))")
 
-def safe_int(c, what: str = "value") -> Column:
+
+def safe_int_sql(c: str, what: str = "value") -> str:
+    num = f"TRY_CAST({c} AS DECIMAL(38,9))"
+    floored = f"floor(coalesce({num}, 0))"
+    msg = lit_sql(f"{what}: not an integer: ")
+    return (f"CASE WHEN ({c} IS NOT NULL AND {num} IS NULL) "
+            f"OR {floored} NOT BETWEEN -2147483648 AND 2147483647 "
+            f"THEN raise_error(concat({msg}, CAST({c} AS STRING))) "
+            f"ELSE CAST({floored} AS INT) END")
+
+
+def safe_int(name: str, what: str | None = None) -> Column:
     """Numeric value, NULL as 0, floored, as an integer; text that is no number fails the job."""
-    c = _col(c)
-    num = F.regexp_replace(c.cast("string"), _EDGE_SPACE, "").try_cast("decimal(38,9)")
-    floored = F.floor(F.coalesce(num, F.lit(0)))
-    bad = (c.isNotNull() & num.isNull()) | (floored < -2147483648) | (floored > 2147483647)
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"{what}: not an integer: "),
-                                              c.cast("string")))).otherwise(floored.cast("int"))
+    return _expr(safe_int_sql(name_sql(name), what or name))
 
 
-def exact_number(c) -> Column:
+def exact_number(name: str) -> Column:
     """Double to an exact ``decimal(18,4)``, rounding half away from zero; NULL stays NULL."""
-    return _col(c).cast("decimal(18,4)")
+    return _expr(f"CAST({name_sql(name)} AS DECIMAL(18,4))")
 
 
-def wall_clock(c) -> Column:
+def wall_clock(name: str) -> Column:
     """Strict cast to a zone-less timestamp."""
-    return _col(c).cast("timestamp_ntz")
+    return _expr(f"CAST({name_sql(name)} AS TIMESTAMP_NTZ)")
+
 
+def payment_label_sql(c: str) -> str:
+    whens = " ".join(f"WHEN {k} THEN {lit_sql(v)}" for k, v in PAYMENT_LABELS.items())
+    return f"CASE {c} {whens} ELSE {lit_sql(PAYMENT_OTHER_LABEL)} END"
 
-def payment_label(code) -> Column:
+
+def payment_label(name: str) -> Column:
     """Label of an integer payment code; any other code, NULL included, is ``Empty``."""
-    code = _col(code)
-    expr = None
-    for k, label in PAYMENT_LABELS.items():
-        expr = (F.when(code == k, F.lit(label)) if expr is None
-                else expr.when(code == k, F.lit(label)))
-    return expr.otherwise(F.lit(PAYMENT_OTHER_LABEL))
+    return _expr(payment_label_sql(name_sql(name)))
 
 
-def relabel_service_zone(c) -> Column:
+def relabel_service_zone(name: str) -> Column:
     """Every case-sensitive ``Boro`` in a service zone becomes ``Green``."""
-    return F.replace(_col(c), F.lit("Boro"), F.lit("Green"))
+    return _expr(f"replace({name_sql(name)}, 'Boro', 'Green')")
+
 
+def month_start_sql(c: str) -> str:
+    return f"CAST(trunc(CAST({c} AS DATE), 'MM') AS TIMESTAMP_NTZ)"
 
-def month_start(c) -> Column:
+
+def month_start(name: str) -> Column:
     """First instant of the calendar month, as a zone-less timestamp."""
-    return F.trunc(_col(c), "month").cast("timestamp_ntz")
+    return _expr(month_start_sql(name_sql(name)))
+
 
+def file_period_sql(c: str) -> str:
+    p = lit_sql(PERIOD_PATTERN)
+    return f"concat_ws('-', regexp_extract({c}, {p}, 1), regexp_extract({c}, {p}, 2))"
 
-def file_period(source_file) -> Column:
+
+def file_period(name: str = "source_file") -> Column:
     """``YYYY-MM`` period of a feed file name."""
-    c = _col(source_file)
-    return F.concat_ws("-", F.regexp_extract(c, PERIOD_PATTERN, 1),
-                       F.regexp_extract(c, PERIOD_PATTERN, 2))
+    return _expr(file_period_sql(name_sql(name)))
+
+
+def file_period_code_sql(c: str) -> str:
+    p = lit_sql(PERIOD_PATTERN)
+    return (f"(CAST(regexp_extract({c}, {p}, 1) AS INT) * 100 "
+            f"+ CAST(regexp_extract({c}, {p}, 2) AS INT))")
+
+
+def file_period_code(name: str = "source_file") -> Column:
+    """Period of a feed file as the integer ``yyyymm``, which orders like the period."""
+    return _expr(file_period_code_sql(name_sql(name)))
+
+
+def file_period_month_sql(c: str) -> str:
+    return f"CAST(regexp_extract({c}, {lit_sql(PERIOD_PATTERN)}, 2) AS INT)"
 
 
-def file_period_month(source_file) -> Column:
+def file_period_month(name: str = "source_file") -> Column:
     """Month number (1-12) of a feed file's period."""
-    return F.regexp_extract(_col(source_file), PERIOD_PATTERN, 2).cast("int")
+    return _expr(file_period_month_sql(name_sql(name)))
 
 
-def file_period_start(source_file) -> Column:
+def file_period_start(name: str = "source_file") -> Column:
     """First instant of a feed file's period, as a zone-less timestamp."""
-    return F.to_date(F.concat(file_period(source_file), F.lit("-01"))).cast("timestamp_ntz")
+    c = name_sql(name)
+    return _expr(f"CAST(to_date(concat({file_period_sql(c)}, '-01')) AS TIMESTAMP_NTZ)")
 
 
-def lineage_tag(service: str, source_file) -> Column:
+def lineage_tag(service: str, name: str = "source_file") -> Column:
     """Load tag of a row: service, ``_``, unpadded period month, ``data`` (``green_3data``)."""
-    return F.concat(F.lit(f"{service}_"), file_period_month(source_file).cast("string"),
-                    F.lit("data"))
+    month = file_period_month_sql(name_sql(name))
+    return _expr(f"concat({lit_sql(service + '_')}, CAST({month} AS STRING), 'data')")
 
 
-def feed_file_name(path) -> Column:
+def feed_file_name(name: str) -> Column:
     """Feed file name found in a file path (``yellow_tripdata_2020-03_000.csv.gz``)."""
-    return F.regexp_extract(_col(path), FEED_FILE_PATTERN, 1)
+    return _expr(f"regexp_extract({name_sql(name)}, {lit_sql(FEED_FILE_PATTERN)}, 1)")

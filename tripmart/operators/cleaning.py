@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import (
     file_period_start,
     finite,
-    month_start,
+    finite_sql,
+    month_start_sql,
+    name_sql,
     nullify_tokens,
-    parse_number,
-    parse_timestamp,
+    nullify_tokens_sql,
+    parse_number_sql,
+    parse_timestamp_sql,
 )
 from tripmart.schemas import NULL_TOKENS, FeedSpec
 
@@ -47,25 +50,27 @@ def nullify_sentinels(df: DataFrame, tokens=NULL_TOKENS, exclude=()) -> DataFram
     cols = []
     for f in df.schema.fields:
         if f.dataType.simpleString() == "string" and f.name not in exclude:
-            cols.append(nullify_tokens(F.col(f"`{f.name}`"), tokens).alias(f.name))
+            cols.append(nullify_tokens(f.name, tokens).alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
 
 
+def cleaned_sql(spec: FeedSpec, canonical: str, source: str | None = None,
+                tokens=NULL_TOKENS, check_finite: bool = False) -> str:
+    """SQL cleaning one text column (``source``, default the canonical name) into ``canonical``."""
+    c = name_sql(source or canonical)
+    kind = spec.kind(canonical)
+    if kind == "time":
+        return parse_timestamp_sql(c)
+    if kind == "measure":
+        return finite_sql(parse_number_sql(c)) if check_finite else parse_number_sql(c)
+    return nullify_tokens_sql(c, tokens)
+
+
 def cleaned_columns(spec: FeedSpec, tokens=NULL_TOKENS) -> list:
     """Cleaning expressions over canonical text columns: times, measures, other text."""
-    out = []
-    for c in spec.canonical:
-        kind = spec.kind(c)
-        if kind == "time":
-            e = parse_timestamp(F.col(c))
-        elif kind == "measure":
-            e = parse_number(F.col(c))
-        else:
-            e = nullify_tokens(F.col(c), tokens)
-        out.append(e.alias(c))
-    return out
+    return [F.expr(cleaned_sql(spec, c, tokens=tokens)).alias(c) for c in spec.canonical]
 
 
 def clean_feed(feed: DataFrame, spec: FeedSpec, tokens=NULL_TOKENS) -> DataFrame:
@@ -79,7 +84,7 @@ def clean_feed(feed: DataFrame, spec: FeedSpec, tokens=NULL_TOKENS) -> DataFrame
     renamed = rename_to_canonical(select_feed_columns(feed, spec), spec)
     keep = [F.col("source_file")] if "source_file" in renamed.columns else []
     parsed = renamed.select(*keep, *cleaned_columns(spec, tokens))
-    return parsed.select(*keep, *[finite(F.col(c)).alias(c) if spec.kind(c) == "measure"
+    return parsed.select(*keep, *[finite(c).alias(c) if spec.kind(c) == "measure"
                                   else F.col(c) for c in spec.canonical])
 
 
@@ -91,10 +96,10 @@ def coercion_report(feed: DataFrame, spec: FeedSpec, tokens=NULL_TOKENS) -> Data
     Columns: ``source_file, column_name, nulled, file_rows``.
     """
     renamed = rename_to_canonical(select_feed_columns(feed, spec), spec)
-    exprs = dict(zip(spec.canonical, cleaned_columns(spec, tokens)))
     flags = renamed.select("source_file", *[
-        (F.col(c).isNotNull() & (finite(exprs[c]) if spec.kind(c) == "measure"
-                                 else exprs[c]).isNull()).alias(c) for c in spec.canonical])
+        F.expr(f"{name_sql(c)} IS NOT NULL AND "
+               f"({cleaned_sql(spec, c, tokens=tokens, check_finite=True)}) IS NULL").alias(c)
+        for c in spec.canonical])
     aggs = [F.count(F.lit(1)).alias("file_rows")]
     for c in spec.canonical:
         lost = F.col(c)
@@ -116,7 +121,7 @@ def off_period_rows(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     """
     header = dict((c, h) for h, c in spec.columns)["pickup_datetime"]
     have = _header_lookup(feed)
-    pickup = parse_timestamp(F.col(f"`{have[header.lower()]}`"))
-    months = feed.select("source_file", month_start(pickup).alias("pickup_month"))
-    off = months.where(~F.col("pickup_month").eqNullSafe(file_period_start(F.col("source_file"))))
+    pickup = parse_timestamp_sql(name_sql(have[header.lower()]))
+    months = feed.select("source_file", F.expr(month_start_sql(pickup)).alias("pickup_month"))
+    off = months.where(~F.col("pickup_month").eqNullSafe(file_period_start("source_file")))
     return off.groupBy("source_file", "pickup_month").agg(F.count(F.lit(1)).alias("rows"))

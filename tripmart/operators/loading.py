@@ -15,11 +15,14 @@ from pyspark.sql.window import Window
 
 from tripmart.functions.columns import (
     double_text,
+    double_text_sql,
     file_period,
+    file_period_code,
     lineage_tag,
-    row_fingerprint,
+    name_sql,
+    row_fingerprint_sql,
     strict_double,
-    timestamp_text,
+    strict_double_sql,
 )
 from tripmart.operators.joins import checked_broadcast, new_rows
 from tripmart.schemas import BATCH_SCHEMA, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
@@ -39,15 +42,12 @@ FINGERPRINT_COLUMNS = ("vendorid", "pickup_datetime", "dropoff_datetime", "picku
 CODE_COLUMNS = ("payment_type", "trip_type")
 
 
-def _text_of(df: DataFrame, name: str) -> Column | None:
-    if name not in df.columns:
-        return None
-    t = df.schema[name].dataType.simpleString()
-    if t == "double":
-        return double_text(F.col(name))
-    if t.startswith("timestamp"):
-        return timestamp_text(F.col(name))
-    return F.col(name).cast("string")
+def _text_sql(types: dict[str, str], name: str) -> str:
+    if name not in types:
+        return "NULL"
+    if types[name] == "double":
+        return double_text_sql(name_sql(name))
+    return f"CAST({name_sql(name)} AS STRING)"
 
 
 def trip_fingerprint(df: DataFrame, sep: str = "") -> Column:
@@ -56,8 +56,8 @@ def trip_fingerprint(df: DataFrame, sep: str = "") -> Column:
     Text is stored text for ids, ``YYYY-MM-DD HH:MM:SS[.f]`` for times and the shortest
     plain decimal for doubles (``10`` for 10.0). A column the frame lacks counts as empty.
     """
-    parts = [_text_of(df, c) for c in FINGERPRINT_COLUMNS]
-    return row_fingerprint(*[p if p is not None else F.lit(None) for p in parts], sep=sep)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return F.expr(row_fingerprint_sql([_text_sql(types, c) for c in FINGERPRINT_COLUMNS], sep))
 
 
 def conform_to_raw(cleaned: DataFrame, service: str, codes: str = "text",
@@ -71,30 +71,32 @@ def conform_to_raw(cleaned: DataFrame, service: str, codes: str = "text",
     number (``1.0`` and ``1`` both give ``1``), as the raw table does.
     """
     schema = BATCH_SCHEMA if codes == "double" else RAW_SCHEMA
+    have = set(cleaned.columns)
     cols = [trip_fingerprint(cleaned).alias("unique_row_id"),
-            lineage_tag(service, F.col("source_file")).alias("filename")]
+            lineage_tag(service, "source_file").alias("filename")]
     for f in schema.fields[2:]:
-        if f.name in CODE_COLUMNS and f.name in cleaned.columns:
-            x = strict_double(F.col(f.name), f"{service}.{f.name}")
-            e = x if codes == "double" else double_text(x)
-        elif f.name in cleaned.columns:
+        if f.name in CODE_COLUMNS and f.name in have:
+            what = f"{service}.{f.name}"
+            e = (strict_double(f.name, what) if codes == "double"
+                 else F.expr(double_text_sql(strict_double_sql(name_sql(f.name), what))))
+        elif f.name in have:
             e = F.col(f.name).cast(f.dataType)
         else:
             e = F.lit(None).cast(f.dataType)
         cols.append(e.alias(f.name))
-    cols += [F.col(k) for k in keep if k in cleaned.columns]
+    cols += [F.col(k) for k in keep if k in have]
     return cleaned.select(*cols)
 
 
 def codes_as_text(batch: DataFrame) -> DataFrame:
     """Batch rows to raw rows: numeric payment and trip type to their shortest text."""
-    return batch.select(*[double_text(F.col(c)).alias(c) if c in CODE_COLUMNS else F.col(c)
+    return batch.select(*[double_text(c).alias(c) if c in CODE_COLUMNS else F.col(c)
                           for c in RAW_COLUMNS])
 
 
 def period_rows(cleaned: DataFrame, period: str) -> DataFrame:
     """Rows of files whose period (``YYYY-MM`` in the file name) is ``period``, all shards."""
-    return cleaned.where(file_period(F.col("source_file")) == F.lit(period))
+    return cleaned.where(file_period("source_file") == F.lit(period))
 
 
 def earliest_rows(rows: DataFrame, key: str, order: Column) -> DataFrame:
@@ -117,7 +119,7 @@ def first_period_rows(conformed: DataFrame, key: str = "unique_row_id") -> DataF
     All rows of that period are kept (repeats and other shards included), whatever their
     pickup times; later periods' copies are dropped.
     """
-    return earliest_rows(conformed, key, file_period(F.col("source_file")))
+    return earliest_rows(conformed, key, file_period_code("source_file"))
 
 
 def rank_files(files: DataFrame) -> DataFrame:

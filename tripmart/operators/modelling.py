@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import (
     exact_number,
     month_start,
-    payment_label,
+    name_sql,
+    payment_label_sql,
     relabel_service_zone,
     safe_int,
     surrogate_key,
@@ -128,25 +129,25 @@ def known_zones(zones: DataFrame) -> DataFrame:
 
 def typed_trips(raw: DataFrame) -> DataFrame:
     """The 24 staging columns from raw rows: trip key, integer codes, exact money, labels."""
-    payment = safe_int(F.col("payment_type"), "payment_type")
-    return raw.select(
-        surrogate_key(F.col("vendorid"), F.col("pickup_datetime")).alias("tripid"),
+    typed = raw.select(
+        surrogate_key("vendorid", "pickup_datetime").alias("tripid"),
         "unique_row_id",
         "filename",
-        safe_int(F.col("vendorid"), "vendorid").alias("vendorid"),
-        safe_int(F.col("ratecodeid"), "ratecodeid").alias("ratecodeid"),
-        safe_int(F.col("pickup_location_id"), "pickup_location_id").alias("pickup_locationid"),
-        safe_int(F.col("dropoff_location_id"), "dropoff_location_id").alias("dropoff_locationid"),
-        wall_clock(F.col("pickup_datetime")).alias("pickup_datetime"),
-        wall_clock(F.col("dropoff_datetime")).alias("dropoff_datetime"),
+        safe_int("vendorid").alias("vendorid"),
+        safe_int("ratecodeid").alias("ratecodeid"),
+        safe_int("pickup_location_id").alias("pickup_locationid"),
+        safe_int("dropoff_location_id").alias("dropoff_locationid"),
+        wall_clock("pickup_datetime").alias("pickup_datetime"),
+        wall_clock("dropoff_datetime").alias("dropoff_datetime"),
         "store_and_fwd_flag",
-        safe_int(F.col("passenger_count"), "passenger_count").alias("passenger_count"),
-        exact_number(F.col("trip_distance")).alias("trip_distance"),
-        safe_int(F.col("trip_type"), "trip_type").alias("trip_type"),
-        *[exact_number(F.col(m)).alias(m) for m in MONEY],
-        payment.alias("payment_type"),
-        payment_label(payment).alias("payment_type_description"),
+        safe_int("passenger_count").alias("passenger_count"),
+        exact_number("trip_distance").alias("trip_distance"),
+        safe_int("trip_type").alias("trip_type"),
+        *[exact_number(m).alias(m) for m in MONEY],
+        safe_int("payment_type").alias("payment_type"),
     )
+    return typed.withColumn("payment_type_description",
+                            F.expr(payment_label_sql(name_sql("payment_type"))))
 
 
 def stg_green(raw: DataFrame, sample: int | None = None) -> DataFrame:
@@ -172,7 +173,7 @@ def stg_yellow(raw: DataFrame, year: int = 2020, sample: int | None = None) -> D
 def dim_zones(seed: DataFrame) -> DataFrame:
     """All zones, unknown ones included, with ``Boro`` relabelled ``Green`` in service zones."""
     return seed.select("locationid", "borough", "zone",
-                       relabel_service_zone(F.col("service_zone")).alias("service_zone"))
+                       relabel_service_zone("service_zone").alias("service_zone"))
 
 
 def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
@@ -190,7 +191,7 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """
     return fact.groupBy(
         F.col("pickup_zone").alias("revenue_zone"),
-        month_start(F.col("pickup_datetime")).alias("revenue_month"),
+        month_start("pickup_datetime").alias("revenue_month"),
         F.col("service_type"),
     ).agg(
         *[F.sum(src).alias(name) for src, name in MART_SUMS],

@@ -34,7 +34,7 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Trips and revenue per calendar month of pickup, all services together."""
-    return fact.groupBy(month_start(F.col("pickup_datetime")).alias("revenue_month")).agg(
+    return fact.groupBy(month_start("pickup_datetime").alias("revenue_month")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
 
 
@@ -76,7 +76,7 @@ def fact_summary(fact: DataFrame, where=None) -> DataFrame:
     """
     rows = fact.where(where) if where is not None else fact
     return rows.groupBy(
-        month_start(F.col("pickup_datetime")).alias("revenue_month"),
+        month_start("pickup_datetime").alias("revenue_month"),
         *SUMMARY_KEYS[1:],
     ).agg(
         F.count(F.lit(1)).alias("trips"),

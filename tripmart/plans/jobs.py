@@ -95,7 +95,7 @@ def export_cleaned_feed(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned yellow rows as header CSV per file period; return them read back."""
     wh = Warehouse.for_run(spark, "export_cleaned_feed")
     cleaned = cleaned_feed(spark, root, "yellow")
-    period = file_period(F.col("source_file"))
+    period = file_period("source_file")
     named = cleaned.select(
         F.concat(F.lit("yellow_"), F.substring(period, 1, 4), F.lit("_"),
                  F.substring(period, 6, 2).cast("int").cast("string")).alias("cleaned_name"),
@@ -118,7 +118,7 @@ def _backfill(wh: Warehouse, spark: SparkSession, root: str, service: str,
               before: str | None = None) -> DataFrame:
     cleaned = cleaned_feed(spark, root, service)
     if before is not None:
-        cleaned = cleaned.where(file_period(F.col("source_file")) < F.lit(before))
+        cleaned = cleaned.where(file_period("source_file") < F.lit(before))
     return loading.backfill(wh, service, cleaned)
 
 
@@ -175,7 +175,7 @@ def new_rows_for_month(spark: SparkSession, root: str, service: str = "green",
                        period: str = "2020-03") -> DataFrame:
     """The rows a period's load would append, given all earlier periods loaded; no writes."""
     conformed = loading.conform_to_raw(cleaned_feed(spark, root, service), service)
-    period_of = file_period(F.col("source_file"))
+    period_of = file_period("source_file")
     earlier = loading.first_period_rows(conformed.where(period_of < F.lit(period)))
     batch = conformed.where(period_of == F.lit(period))
     return raw_columns(loading.new_rows(batch, earlier))

@@ -113,7 +113,7 @@ def read_feed_csv(spark: SparkSession, paths, encoding: str = FEED_ENCODING) ->
               .option("encoding", encoding).option("mode", "FAILFAST")
               .option("multiLine", "true").csv(files))
         parts.append(df.select(
-            feed_file_name(F.col("_metadata.file_path")).alias("source_file"),
+            feed_file_name("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
             *[F.col(f"`{h}`") for h in header]))
     if not parts:
@@ -168,17 +168,18 @@ def load_csv_by_header(spark: SparkSession, paths, schema: StructType) -> DataFr
             if f.name.lower() not in by_lower:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
                 continue
-            c = F.col(f"`{by_lower[f.name.lower()]}`")
+            src = by_lower[f.name.lower()]
+            c = F.col(f"`{src}`")
             t = f.dataType.simpleString()
             if t == "string":
                 v = c
             elif t == "timestamp_ntz":
-                parsed = parse_timestamp(c)
+                parsed = parse_timestamp(src)
                 v = F.when(c.isNotNull() & parsed.isNull(),
                            F.raise_error(F.concat(F.lit(f"{f.name}: not a time: "), c))
                            ).otherwise(parsed)
             elif t == "double":
-                v = strict_double(c, f.name)
+                v = strict_double(src, f.name)
             else:
                 v = c.cast(f.dataType)
             cols.append(v.alias(f.name))
