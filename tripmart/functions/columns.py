@@ -97,7 +97,11 @@ def strict_double(name: str, what: str) -> Column:
 
 
 def double_text_sql(c: str) -> str:
-    s = f"CAST({c} AS STRING)"
+    return plain_number_text_sql(f"CAST({c} AS STRING)")
+
+
+def plain_number_text_sql(s: str) -> str:
+    """SQL turning Spark's text of a double (``s``) into plain shortest decimal text."""
     mantissa = f"substring_index({s}, 'E', 1)"
     unsigned = f"regexp_replace({mantissa}, '^-', '')"
     digits = f"regexp_replace(replace({unsigned}, '.', ''), '0+$', '')"

@@ -20,9 +20,9 @@ from tripmart.functions.columns import (
     file_period_code,
     lineage_tag,
     name_sql,
+    plain_number_text_sql,
     row_fingerprint_sql,
     strict_double,
-    strict_double_sql,
 )
 from tripmart.operators.joins import checked_broadcast, new_rows
 from tripmart.schemas import BATCH_SCHEMA, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
@@ -42,10 +42,12 @@ FINGERPRINT_COLUMNS = ("vendorid", "pickup_datetime", "dropoff_datetime", "picku
 CODE_COLUMNS = ("payment_type", "trip_type")
 
 
-def _text_sql(types: dict[str, str], name: str) -> str:
+def _text_sql(types: dict[str, str], name: str, staged: dict[str, str] | None = None) -> str:
     if name not in types:
         return "NULL"
     if types[name] == "double":
+        if staged and name in staged:
+            return plain_number_text_sql(name_sql(staged[name]))
         return double_text_sql(name_sql(name))
     return f"CAST({name_sql(name)} AS STRING)"
 
@@ -60,6 +62,21 @@ def trip_fingerprint(df: DataFrame, sep: str = "") -> Column:
     return F.expr(row_fingerprint_sql([_text_sql(types, c) for c in FINGERPRINT_COLUMNS], sep))
 
 
+def _staged_text(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Add Spark's text of each double fingerprint column and of the numeric codes.
+
+    Kept in a projection of its own, each text is computed once and the expressions that
+    format it only reference it, which keeps generated code small.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    staged, cols = {}, []
+    for c in FINGERPRINT_COLUMNS:
+        if types.get(c) == "double":
+            staged[c] = f"_text_{c}"
+            cols.append(F.col(c).cast("string").alias(staged[c]))
+    return df.select("*", *cols), staged
+
+
 def conform_to_raw(cleaned: DataFrame, service: str, codes: str = "text",
                    keep=("source_file",)) -> DataFrame:
     """Widen cleaned feed rows to the 22 raw columns (plus ``keep``).
@@ -72,20 +89,28 @@ def conform_to_raw(cleaned: DataFrame, service: str, codes: str = "text",
     """
     schema = BATCH_SCHEMA if codes == "double" else RAW_SCHEMA
     have = set(cleaned.columns)
-    cols = [trip_fingerprint(cleaned).alias("unique_row_id"),
+    types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
+    code_cols = [c for c in CODE_COLUMNS if c in have]
+    numeric = cleaned.select("*", *[strict_double(c, f"{service}.{c}").alias(f"_num_{c}")
+                                    for c in code_cols])
+    staged, text_of = _staged_text(numeric)
+    if codes == "text":
+        staged = staged.select("*", *[F.col(f"_num_{c}").cast("string").alias(f"_code_{c}")
+                                      for c in code_cols])
+    fingerprint = row_fingerprint_sql([_text_sql(types, c, text_of) for c in FINGERPRINT_COLUMNS])
+    cols = [F.expr(fingerprint).alias("unique_row_id"),
             lineage_tag(service, "source_file").alias("filename")]
     for f in schema.fields[2:]:
-        if f.name in CODE_COLUMNS and f.name in have:
-            what = f"{service}.{f.name}"
-            e = (strict_double(f.name, what) if codes == "double"
-                 else F.expr(double_text_sql(strict_double_sql(name_sql(f.name), what))))
+        if f.name in code_cols:
+            e = (F.col(f"_num_{f.name}") if codes == "double"
+                 else F.expr(plain_number_text_sql(name_sql(f"_code_{f.name}"))))
         elif f.name in have:
             e = F.col(f.name).cast(f.dataType)
         else:
             e = F.lit(None).cast(f.dataType)
         cols.append(e.alias(f.name))
     cols += [F.col(k) for k in keep if k in have]
-    return cleaned.select(*cols)
+    return staged.select(*cols)
 
 
 def codes_as_text(batch: DataFrame) -> DataFrame:
