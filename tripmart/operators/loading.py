@@ -197,7 +197,32 @@ def ingest_month(wh: Warehouse, service: str, cleaned: DataFrame, period: str) -
     return merge_new_rows(wh, service, codes_as_text(batch))
 
 
-def backfill(wh: Warehouse, service: str, cleaned: DataFrame) -> DataFrame:
-    """Load every period of a service in one job; the earliest period supplying a row wins."""
-    conformed = conform_to_raw(cleaned, service, codes="text")
+def stage_conformed(wh: Warehouse, service: str, cleaned: DataFrame) -> DataFrame:
+    """Write cleaned rows, conformed to the raw columns plus ``source_file``, as a staging table.
+
+    Parsing and fingerprinting happen once; every later step (the per-fingerprint minimum, the
+    join back, period selections) scans the stored columns it needs, and the written table
+    cuts the lineage back to the feed.
+    """
+    return wh.write(conform_to_raw(cleaned, service, codes="text"), f"{service}_conformed")
+
+
+def backfill(wh: Warehouse, service: str, cleaned: DataFrame | None = None,
+             conformed: DataFrame | None = None) -> DataFrame:
+    """Load every period of a service in one job; the earliest period supplying a row wins.
+
+    Give ``cleaned`` feed rows, or rows already staged by ``stage_conformed``.
+    """
+    if conformed is None:
+        conformed = stage_conformed(wh, service, cleaned)
     return merge_new_rows(wh, service, first_period_rows(conformed))
+
+
+def ingest_conformed_month(wh: Warehouse, service: str, conformed: DataFrame,
+                           period: str) -> DataFrame:
+    """``ingest_month`` from staged conformed rows: replace the batch, then merge it."""
+    rows = conformed.where(file_period("source_file") == F.lit(period))
+    batch = replace_batch(wh, service, rows.select(
+        *[strict_double(c, f"{service}.{c}").alias(c) if c in CODE_COLUMNS else F.col(c)
+          for c in RAW_COLUMNS]))
+    return merge_new_rows(wh, service, codes_as_text(batch))

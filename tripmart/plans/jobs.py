@@ -116,10 +116,10 @@ def trip_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def _backfill(wh: Warehouse, spark: SparkSession, root: str, service: str,
               before: str | None = None) -> DataFrame:
-    cleaned = cleaned_feed(spark, root, service)
+    conformed = loading.stage_conformed(wh, service, cleaned_feed(spark, root, service))
     if before is not None:
-        cleaned = cleaned.where(file_period("source_file") < F.lit(before))
-    return loading.backfill(wh, service, cleaned)
+        conformed = conformed.where(file_period("source_file") < F.lit(before))
+    return loading.backfill(wh, service, conformed=conformed)
 
 
 def backfill_raw(spark: SparkSession, root: str, service: str) -> DataFrame:
@@ -151,9 +151,10 @@ def replace_load_batch(spark: SparkSession, root: str, period: str = "2020-06")
 def ingest_month(spark: SparkSession, root: str, service: str, period: str) -> DataFrame:
     """Raw table after loading ``period`` on top of a backfill of all earlier periods."""
     wh = Warehouse.for_run(spark, f"ingest_{service}_month")
-    _backfill(wh, spark, root, service, before=period)
-    return raw_columns(loading.ingest_month(wh, service, cleaned_feed(spark, root, service),
-                                            period))
+    conformed = loading.stage_conformed(wh, service, cleaned_feed(spark, root, service))
+    earlier = conformed.where(file_period("source_file") < F.lit(period))
+    loading.backfill(wh, service, conformed=earlier)
+    return raw_columns(loading.ingest_conformed_month(wh, service, conformed, period))
 
 
 def ingest_green_month(spark: SparkSession, root: str) -> DataFrame:
