@@ -75,6 +75,11 @@ def finite(name: str) -> Column:
     return _expr(finite_sql(name_sql(name)))
 
 
+def coerce_number(name: str) -> Column:
+    """Text to a finite double; anything but a finite decimal number becomes NULL."""
+    return _expr(finite_sql(parse_number_sql(name_sql(name))))
+
+
 def nullify_tokens_sql(c: str, tokens=NULL_TOKENS) -> str:
     listed = ", ".join(lit_sql(t) for t in tokens)
     return f"CASE WHEN {c} IN ({listed}) THEN NULL ELSE {c} END"

@@ -183,19 +183,37 @@ def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFra
     return join_zone_roles(trips, known_zones(zones)).select(*FACT_COLUMNS)
 
 
+def revenue_sum_columns(sums=MART_SUMS) -> list:
+    """Exact sums of the money columns (congestion surcharge is not summed)."""
+    return [F.sum(src).alias(name) for src, name in sums]
+
+
+def trip_stat_columns() -> list:
+    """Row count (repeats included) and averages of passengers and distance."""
+    return [F.count(F.lit(1)).alias("total_monthly_trips"),
+            F.avg("passenger_count").alias("avg_monthly_passenger_count"),
+            F.avg("trip_distance").alias("avg_monthly_trip_distance")]
+
+
+def revenue_sums(fact: DataFrame, keys) -> DataFrame:
+    """Per group of ``keys``: exact decimal sums of the eight money columns."""
+    return fact.groupBy(*keys).agg(*revenue_sum_columns())
+
+
+def trip_stats(fact: DataFrame, keys) -> DataFrame:
+    """Per group of ``keys``: trips counted by row, mean passengers and mean distance."""
+    return fact.groupBy(*keys).agg(*trip_stat_columns())
+
+
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Eleven measures per pickup zone name, calendar month of pickup and service.
 
     Money sums are exact decimals (NULL when every value is NULL), the trip count counts rows,
-    and the averages are over non-null values. Zones sharing a name merge.
+    and the averages are over non-null values. Zones sharing a name merge. Sums and stats
+    share one aggregate, so the fact is read and shuffled once.
     """
     return fact.groupBy(
         F.col("pickup_zone").alias("revenue_zone"),
         month_start("pickup_datetime").alias("revenue_month"),
         F.col("service_type"),
-    ).agg(
-        *[F.sum(src).alias(name) for src, name in MART_SUMS],
-        F.count(F.lit(1)).alias("total_monthly_trips"),
-        F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").alias("avg_monthly_trip_distance"),
-    )
+    ).agg(*revenue_sum_columns(), *trip_stat_columns())

@@ -230,7 +230,10 @@ def build_models(wh: Warehouse, spark: SparkSession, root: str, raw: dict[str, D
 def stg_green_trips(spark: SparkSession, root: str) -> DataFrame:
     """Typed, keyed, de-duplicated green trips over the backfilled raw green table."""
     wh = Warehouse.for_run(spark, "stg_green_trips")
-    return staging_views(build_raw(wh, spark, root, ("green", "yellow")))["stg_green_trips"]
+    raw = build_raw(wh, spark, root, ("green",))
+    view = modelling.stg_green(raw["green"])
+    view.createOrReplaceTempView("stg_green_trips")
+    return view
 
 
 def stg_yellow_trips(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -346,16 +349,31 @@ def nightly_full_build(spark: SparkSession, root: str, namespace: str = "dev",
     views = {n: models[n] for n in STAGING_NAMES.values()}
     report = materialize(wh, checks.run_checks(views, models["seed"], models["mart"]),
                          "check_report")
-    _finish(report, fail_on_error)
+    _finish(wh, report, fail_on_error)
     return models["mart"].select(*MART_COLUMNS)
 
 
-def _finish(report: DataFrame, fail_on_error: bool) -> None:
-    errors = checks.failed_errors(report).select("model", "column_name", "failures").collect()
-    if errors:
+def _finish(wh: Warehouse, report: DataFrame, fail_on_error: bool) -> DataFrame:
+    """Record the build's status from its check report; raise on errors when asked.
+
+    ``build_status`` holds one row: ``failed`` when an error-level test failed, else
+    ``succeeded``, with the number of failing error and warn tests.
+    """
+    status = report.agg(
+        F.sum(F.when(F.col("status") == "error", 1).otherwise(0)).cast("long")
+        .alias("error_tests"),
+        F.sum(F.when(F.col("status") == "warn", 1).otherwise(0)).cast("long")
+        .alias("warn_tests"),
+    ).select(F.when(F.col("error_tests") > 0, F.lit("failed")).otherwise(F.lit("succeeded"))
+             .alias("status"), "error_tests", "warn_tests")
+    written = materialize(wh, status, "build_status")
+    if written.first()["status"] == "failed":
+        errors = checks.failed_errors(report).select("model", "column_name",
+                                                     "failures").collect()
         log.error("error-level data tests failed: %s", errors)
         if fail_on_error:
             raise BuildFailed(f"error-level data tests failed: {errors}")
+    return written
 
 
 # ----------------------------------------------------------------------------- reports
@@ -438,6 +456,6 @@ def incremental_refresh(spark: SparkSession, landings: dict[str, str], wh: Wareh
     views = {n: models[n] for n in STAGING_NAMES.values()}
     report = materialize(wh, checks.run_checks(views, models["seed"], models["mart"]),
                          "check_report")
-    _finish(report, False)
+    _finish(wh, report, False)
     return models["mart"].select(*MART_COLUMNS)
 
