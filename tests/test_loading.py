@@ -123,3 +123,18 @@ def test_landing_order_applies_files_one_at_a_time(spark):
     kept = loading.landing_order_rows(conformed, files)
     got = sorted((r.filename, r.fare_amount, r.tip_amount) for r in kept.collect())
     assert got == [("yellow_1data", 2.0, 1.0), ("yellow_2data", 1.0, 1.0)]
+
+
+def test_hot_fingerprints_split_from_the_shuffle(spark, warehouse):
+    from tripmart.sources.tables import Warehouse
+    rows = ([yellow(JAN, fare="1")] * 6 + [yellow(FEB, fare="1")] * 3
+            + [yellow(FEB, fare="2")] * 4 + [yellow(JAN, fare="3"), yellow(MAR, fare="4")])
+    c = cleaned(spark, rows)
+    normal = raw_of(loading.backfill(warehouse, "yellow", c))
+    split = raw_of(loading.backfill(Warehouse.for_run(spark, "hot"), "yellow", c, hot_rows=2))
+    assert split == normal and len(normal) == 12
+    conformed = loading.conform_to_raw(c, "yellow")
+    per_key = conformed.groupBy("unique_row_id").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = loading.join_splitting_hot_keys(conformed, per_key, "unique_row_id", 3)
+    assert joined.count() == conformed.count()
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()

@@ -24,7 +24,7 @@ from tripmart.functions.columns import (
     row_fingerprint_sql,
     strict_double,
 )
-from tripmart.operators.joins import checked_broadcast, new_rows
+from tripmart.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast, new_rows
 from tripmart.schemas import BATCH_SCHEMA, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
 from tripmart.sources.tables import (
     Warehouse,
@@ -124,27 +124,61 @@ def period_rows(cleaned: DataFrame, period: str) -> DataFrame:
     return cleaned.where(file_period("source_file") == F.lit(period))
 
 
-def earliest_rows(rows: DataFrame, key: str, order: Column) -> DataFrame:
+# A key carried by more rows than this is joined back by broadcast instead of by shuffle.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_splitting_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
+                            hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Inner-join ``rows`` to a one-row-per-key table that counts each key's rows (``_rows``).
+
+    Keys holding more than ``hot_rows`` rows are joined by broadcast, so their rows are never
+    shuffled into one task; there are at most (all rows / ``hot_rows``) of them, and their
+    count is checked before broadcasting. All other keys are joined by an ordinary shuffle.
+    ``per_key`` should be a stored table, since it is read more than once.
+    """
+    hot = per_key.where(F.col("_rows") > hot_rows)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > BROADCAST_MAX_ROWS:
+        return rows.join(per_key, key, "inner")
+    hot_keys = F.broadcast(hot)
+    hot_part = rows.join(hot_keys, key, "inner")
+    cold_rows = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    cold_part = cold_rows.join(per_key.where(F.col("_rows") <= hot_rows), key, "inner")
+    return hot_part.unionByName(cold_part)
+
+
+def earliest_rows(rows: DataFrame, key: str, order: Column, wh: Warehouse | None = None,
+                  name: str | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows whose ``order`` value is the smallest among rows sharing ``key``.
 
     The minimum per key is a partially aggregated group-by, so a hot key is reduced before
-    its shuffle; the join back is a shuffle join whose skewed partitions adaptive execution
+    its shuffle. Given a warehouse, that per-key table is stored (as ``name``) and keys with
+    more than ``hot_rows`` rows are joined back by broadcast (``join_splitting_hot_keys``);
+    otherwise the join back is a shuffle join whose skewed partitions adaptive execution
     splits.
     """
     ranked = rows.withColumn("_order", order)
-    first = ranked.groupBy(key).agg(F.min("_order").alias("_first"))
-    return (ranked.join(first, key, "inner")
-            .where(F.col("_order") == F.col("_first"))
-            .drop("_order", "_first"))
-
-
-def first_period_rows(conformed: DataFrame, key: str = "unique_row_id") -> DataFrame:
+    first = ranked.groupBy(key).agg(F.min("_order").alias("_first"),
+                                    F.count(F.lit(1)).alias("_rows"))
+    if wh is not None:
+        first = wh.write(first, name or f"_first_{key}")
+        joined = join_splitting_hot_keys(ranked, first, key, hot_rows)
+    else:
+        joined = ranked.join(first, key, "inner")
+    return (joined.where(F.col("_order") == F.col("_first"))
+            .drop("_order", "_first", "_rows"))
+
+
+def first_period_rows(conformed: DataFrame, key: str = "unique_row_id",
+                      wh: Warehouse | None = None, name: str | None = None,
+                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Conformed rows of the earliest file period that carries each fingerprint.
 
     All rows of that period are kept (repeats and other shards included), whatever their
     pickup times; later periods' copies are dropped.
     """
-    return earliest_rows(conformed, key, file_period_code("source_file"))
+    return earliest_rows(conformed, key, file_period_code("source_file"), wh, name, hot_rows)
 
 
 def rank_files(files: DataFrame) -> DataFrame:
@@ -156,8 +190,9 @@ def rank_files(files: DataFrame) -> DataFrame:
         "_file_rank", F.row_number().over(Window.orderBy("landed_at", "source_file")))
 
 
-def landing_order_rows(conformed: DataFrame, files: DataFrame,
-                       key: str = "unique_row_id") -> DataFrame:
+def landing_order_rows(conformed: DataFrame, files: DataFrame, key: str = "unique_row_id",
+                       wh: Warehouse | None = None, name: str | None = None,
+                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Conformed rows of the first-landed file carrying each fingerprint.
 
     ``files`` lists each file name once with its ``landed_at``. Applying files one at a time
@@ -167,7 +202,8 @@ def landing_order_rows(conformed: DataFrame, files: DataFrame,
     """
     ranks = checked_broadcast(rank_files(files).select("source_file", "_file_rank"))
     with_rank = conformed.join(ranks, "source_file", "inner")
-    return earliest_rows(with_rank, key, F.col("_file_rank")).drop("_file_rank")
+    return earliest_rows(with_rank, key, F.col("_file_rank"), wh, name,
+                         hot_rows).drop("_file_rank")
 
 
 def merge_new_rows(wh: Warehouse, service: str, rows: DataFrame,
@@ -208,14 +244,16 @@ def stage_conformed(wh: Warehouse, service: str, cleaned: DataFrame) -> DataFram
 
 
 def backfill(wh: Warehouse, service: str, cleaned: DataFrame | None = None,
-             conformed: DataFrame | None = None) -> DataFrame:
+             conformed: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Load every period of a service in one job; the earliest period supplying a row wins.
 
     Give ``cleaned`` feed rows, or rows already staged by ``stage_conformed``.
     """
     if conformed is None:
         conformed = stage_conformed(wh, service, cleaned)
-    return merge_new_rows(wh, service, first_period_rows(conformed))
+    kept = first_period_rows(conformed, wh=wh, name=f"{service}_first_period",
+                             hot_rows=hot_rows)
+    return merge_new_rows(wh, service, kept)
 
 
 def ingest_conformed_month(wh: Warehouse, service: str, conformed: DataFrame,

@@ -4,7 +4,7 @@ Each job takes ``(spark, root)``: ``root`` holds the landed feed tables ``yellow
 ``green_feed`` and ``fhv_feed`` and the ``zone_lookup`` table (one Parquet data set each).
 Jobs that write publish into a fresh warehouse inside the cluster's shared folder
 (``spark.checkpoint.dir``), so reruns never see each other's state. Each returns a DataFrame
-of its result; nothing is collected to the driver.
+of its result; nothing is collected to Spark's driver.
 """
 
 from __future__ import annotations

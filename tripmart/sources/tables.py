@@ -41,6 +41,20 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
+ADAPTIVE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
+def enable_adaptive(spark: SparkSession) -> None:
+    """Turn on adaptive execution with skew-join splitting and partition coalescing."""
+    for key, value in ADAPTIVE_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,7 +73,13 @@ class Warehouse:
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, namespace: str = "dev") -> "Warehouse":
-        """A fresh warehouse for one run of a job, inside the cluster's shared folder."""
+        """A fresh warehouse for one run of a job, inside the cluster's shared folder.
+
+        Jobs rely on adaptive execution to coalesce small shuffles and to split partitions
+        skewed by a hot key (a fingerprint or trip key shared by very many rows), so it is
+        switched on for the session.
+        """
+        enable_adaptive(spark)
         base = shared_dir(spark).rstrip("/")
         root = f"{base}/tripmart-runs/{job}-{uuid.uuid4().hex[:10]}"
         return cls(spark, root, namespace)
@@ -78,7 +98,8 @@ class Warehouse:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = (" PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
                  if partition_by else "")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
+        if not self.spark.catalog.databaseExists(ns):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
         self.spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`{name}`")
         self.spark.sql(f"CREATE TABLE `{ns}`.`{name}` ({cols}) USING parquet{parts} "
                        f"LOCATION '{self.path(name)}'")
