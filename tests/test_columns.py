@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
 from tripmart.operators.loading import trip_fingerprint

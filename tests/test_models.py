@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import GFEB, GJAN, JAN, green, green_feed, yellow, yellow_feed
 from tripmart.operators import cleaning, loading, modelling
-from tripmart.schemas import GREEN, RAW_COLUMNS, STAGING_COLUMNS, YELLOW
+from tripmart.schemas import GREEN, STAGING_COLUMNS, YELLOW
 from tripmart.sources.feeds import seed_from_table
 
 ZONES = [(1, "EWR", "Newark Airport", "EWR"), (7, "Queens", "Astoria", "Boro Zone"),
