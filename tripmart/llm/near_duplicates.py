@@ -25,6 +25,11 @@ BANDS, ROWS = 16, 3
 PERCENT = 80
 WIDTH = 5
 
+#: Words of 64 bits in which a document marks its shingles.
+MARKS = 16
+#: Members of a bucket that are compared with as many others at once.
+CHUNK = 1024
+
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -46,6 +51,56 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.n
     return out
 
 
+def marked(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """A bit per shingle, ``MARKS`` words for each of ``n`` documents; some shingles share a bit."""
+    bits = np.unique(rows * (64 * MARKS) + (hashes % np.uint64(64 * MARKS)).astype(np.int64))
+    out = np.zeros(n * MARKS, np.uint64)
+    if len(bits):
+        word, at = np.unique(bits >> 6, return_index=True)
+        out[word] = np.add.reduceat(np.uint64(1) << (bits & 63).astype(np.uint64), at)
+    return out
+
+
+def _possible(percent: int):
+    """Pairs of a bucket's members in different components whose sets can be similar enough.
+
+    Each bit that only one of two sets has stands for a shingle that the other lacks, which bounds what they share.
+    """
+    def pairs(group: pa.Table) -> pa.RecordBatch:
+        ids, size, component = (group[c].to_numpy() for c in ("a", "n", "component"))
+        marks = np.array(group["marks"].combine_chunks().flatten()).view(np.uint64).reshape(len(ids), -1)
+        i, j = (np.flatnonzero(group["chunk"].to_numpy() == group[c][0].as_py()) for c in ("low", "high"))
+        unlike = component[i][:, None] != component[j]
+        if not unlike.any():
+            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, ["a", "b"])
+        ours, theirs = np.zeros(unlike.shape, np.int64), np.zeros(unlike.shape, np.int64)
+        for word in marks.T:
+            x, y = word[i][:, None], word[j]
+            ours += np.bitwise_count(x & ~y)
+            theirs += np.bitwise_count(y & ~x)
+        n, m = size[i][:, None], size[j]
+        x, y = np.nonzero(unlike & (100 * (n - ours) >= percent * (m + ours)) & (100 * (m - theirs) >= percent * (n + theirs)))
+        x, y = ids[i[x]], ids[j[y]]
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            keys = [batch.column(c).to_numpy() for c in ("band", "low", "high")]
+            edges = [0, *(np.flatnonzero(np.any([np.diff(k) != 0 for k in keys], axis=0)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(edges, edges[1:]):
+                part = batch.slice(start, end - start)
+                if held and any(held[0].column(c)[0] != part.column(c)[0] for c in ("band", "low", "high")):
+                    yield pairs(pa.Table.from_batches(held))
+                    held = []
+                if part.num_rows:
+                    held.append(part)
+        if held:
+            yield pairs(pa.Table.from_batches(held))
+
+    return each
+
+
 def _lowered(block: Block) -> Block:
     return Block(block.first, LOWER[block.data], block.starts)
 
@@ -58,7 +113,7 @@ def _signed(width: int):
                 sizes = np.bincount(rows, minlength=block.rows)
                 full = np.flatnonzero(sizes)
                 bands = np.zeros((block.rows, BANDS), np.uint64)
-                marks = np.zeros((block.rows, 2), np.uint64)
+                sums = np.zeros((block.rows, 2), np.uint64)
                 if len(full):
                     starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
                     sign = signatures(hashes, starts, BANDS * ROWS)
@@ -67,13 +122,14 @@ def _signed(width: int):
                         for r in range(ROWS):
                             key = mix(key ^ sign[:, b * ROWS + r])
                         bands[full, b] = key
-                    marks[full, 0] = np.add.reduceat(hashes, starts)
-                    marks[full, 1] = np.add.reduceat(mix(hashes), starts)
+                    sums[full, 0] = np.add.reduceat(hashes, starts)
+                    sums[full, 1] = np.add.reduceat(mix(hashes), starts)
                 ids = batch.column("doc_id").slice(block.first, block.rows)
-                keys = pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel()))
+                lists = lambda x, n: pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1, dtype=np.int32) * n), pa.array(x.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes.astype(np.int64)), *(pa.array(m.view(np.int64)) for m in marks.T.copy()), keys],
-                    ["doc_id", "n_shingles", "mark1", "mark2", "bands"])
+                    [ids, pa.array(sizes.astype(np.int64)), *(pa.array(x.view(np.int64)) for x in sums.T.copy()),
+                     lists(bands, BANDS), lists(marked(hashes, rows, block.rows), MARKS)],
+                    ["doc_id", "n_shingles", "sum1", "sum2", "bands", "marks"])
 
     return sign
 
@@ -112,18 +168,22 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     ``component_id`` and are kept.
 
     Documents with equal sets are one class, and only the class's least id is compared. In a band's
-    bucket each member is first checked against the least one; what this leaves apart, in different
+    bucket each member is first checked against the best-connected one; what this leaves apart, in different
     components, is then checked between components. So large groups of copies cost their size, and no
     link between components is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    signed = written(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, mark1 long, mark2 long, bands array<long>"), "signatures")
-    same_set = ["n_shingles", "mark1", "mark2"]
+    signed = written(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, marks array<long>"), "signatures")
+    same_set = ["n_shingles", "sum1", "sum2"]
     classes = written(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                      .agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("x")).select(*same_set, "x.*"), "classes")
+                      .agg(F.min_by(F.struct("doc_id", "bands", "marks"), "doc_id").alias("x")).select(*same_set, "x.*"), "classes")
     member = classes.select(F.col("doc_id").alias("a"), "n_shingles", F.explode("bands").alias("band"))
-    shared = member.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    buckets = written(member.join(shared.select("band", "b"), "band"), "buckets")
+    shared = member.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    crowd = written(member.join(shared, "band"), "members")
+    # The text that others were made from meets more of them than they meet each other.
+    known = crowd.groupBy("a").agg(F.sum("n").alias("met"))
+    centre = crowd.join(known, "a").groupBy("band").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("b"))
+    buckets = written(crowd.select("a", "n_shingles", "band").join(centre, "band"), "buckets")
     first = written(buckets.where("a <> b").select("a", "b").distinct(), "pairs")
 
     nodes = first.select("a").union(first.select("b")).distinct().withColumnRenamed("a", "doc_id")
@@ -133,12 +193,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     found = components(links)
 
     placed = buckets.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    rest = written(placed.join(apart, "band", "left_semi").select("band", "a", "n_shingles", "component"), "apart")
-    other = rest.select("band", F.col("a").alias("b"), F.col("n_shingles").alias("m"), F.col("component").alias("d"))
-    least = lambda n, m: F.col(n) * 100 >= F.col(m) * percent
-    second = (rest.join(other, "band").where((F.col("component") < F.col("d")) & least("n_shingles", "m") & least("m", "n_shingles"))
-              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high").select("band", "size")
+    # Members of a large bucket meet in chunks, so that no task holds them all.
+    marks = classes.select(F.col("doc_id").alias("a"), "marks")
+    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
+    rest = (placed.join(apart, "band").join(marks, "a").select("band", "a", F.col("n_shingles").alias("n"), "component", "marks", chunks.alias("chunks"))
+            .withColumn("chunk", F.pmod(F.xxhash64("a"), F.col("chunks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            .select("band", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "a", "n", "component", "marks"))
+    second = (rest.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(_possible(percent), "a long, b long")
+              .distinct().join(first, ["a", "b"], "left_anti"))
     more = written(_links(second, texts, width, percent), "links")
     if more.take(1):
         found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
