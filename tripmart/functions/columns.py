@@ -20,10 +20,10 @@ from tripmart.schemas import (
 )
 
 # Wall-clock time as delivered: date, one space, time, optional fractional seconds.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # A finite decimal number: optional sign, digits with optional fraction, optional exponent,
 # surrounded by optional white space.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # Period of a feed file, from names like yellow_tripdata_2020-03_000.csv.gz.
 PERIOD_PATTERN = r"_tripdata_(\d{4})-(\d{2})"
 # A feed file name anywhere in a path.
@@ -92,12 +92,13 @@ def nullify_tokens(name: str, tokens=NULL_TOKENS) -> Column:
 
 def strict_double_sql(c: str, what: str) -> str:
     msg = lit_sql(f"{what}: not a number: ")
-    return (f"CASE WHEN {c} IS NOT NULL AND TRY_CAST({c} AS DOUBLE) IS NULL "
+    number = finite_sql(parse_number_sql(c))
+    return (f"CASE WHEN {c} IS NOT NULL AND ({number}) IS NULL "
             f"THEN raise_error(concat({msg}, {c})) ELSE TRY_CAST({c} AS DOUBLE) END")
 
 
 def strict_double(name: str, what: str) -> Column:
-    """Text to a double, failing the job on text that is not a number. NULL stays NULL."""
+    """Text to a double, failing the job on text that is no finite number. NULL stays NULL."""
     return _expr(strict_double_sql(name_sql(name), what))
 
 
@@ -154,7 +155,8 @@ def surrogate_key(*names: str) -> Column:
 
 def safe_int_sql(c: str, what: str = "value") -> str:
     num = f"TRY_CAST({c} AS DECIMAL(38,9))"
-    floored = f"floor(coalesce({num}, 0))"
+    # The double itself is floored: a cast to fewer decimals would round 2.9999999999 up first.
+    floored = f"floor(coalesce(TRY_CAST({c} AS DOUBLE), 0))"
     msg = lit_sql(f"{what}: not an integer: ")
     return (f"CASE WHEN ({c} IS NOT NULL AND {num} IS NULL) "
             f"OR {floored} NOT BETWEEN -2147483648 AND 2147483647 "

@@ -37,10 +37,10 @@ def join_zone_roles(trips: DataFrame, zones: DataFrame,
 def new_rows(batch: DataFrame, target: DataFrame, key: str = "unique_row_id") -> DataFrame:
     """Rows of ``batch`` whose key is absent from ``target`` (repeats within the batch stay).
 
-    Only the key column of the target is read, and it is de-duplicated first so a key that
-    repeats in the target cannot pile up in one join task.
+    Only the key column of the target is read. It is joined as it is: an anti-join needs no
+    distinct keys, and without an aggregate in between Spark can split a skewed partition.
     """
-    return batch.join(target.select(key).distinct(), key, "left_anti")
+    return batch.join(target.select(key), key, "left_anti")
 
 
 def conflict_pairs(records: DataFrame, keys: list[str], order: list[str],

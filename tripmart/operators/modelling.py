@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +41,9 @@ def filter_year(df: DataFrame, col: str, year: int) -> DataFrame:
     A half-open range on the timestamp pushes down to the Parquet scan, and on a raw table
     stored by pickup year the partition filter prunes whole folders.
     """
-    lo, hi = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    out = df.where((F.col(col) >= F.lit(lo).cast("timestamp_ntz"))
-                   & (F.col(col) < F.lit(hi).cast("timestamp_ntz")))
+    # Literals without a zone: the session's time zone must not move the year.
+    first = [F.expr(f"TIMESTAMP_NTZ '{y:04}-01-01 00:00:00'") for y in (year, year + 1)]
+    out = df.where((F.col(col) >= first[0]) & (F.col(col) < first[1]))
     if RAW_PARTITION in df.columns and col == "pickup_datetime":
         out = out.where(F.col(RAW_PARTITION) == year)
     return out
@@ -183,6 +182,26 @@ def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFra
     return join_zone_roles(trips, known_zones(zones)).select(*FACT_COLUMNS)
 
 
+def fact_fhv_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """For-hire trips between known zones, with zone names; every raw row counts, repeats too.
+
+    The feed's base numbers travel in the raw vendor and store-and-forward columns.
+    """
+    trips = drop_null_keys(raw, ["vendorid"]).select(
+        surrogate_key("vendorid", "pickup_datetime").alias("tripid"),
+        "unique_row_id", "filename",
+        F.col("vendorid").alias("dispatching_base_num"),
+        F.col("store_and_fwd_flag").alias("affiliated_base_num"),
+        safe_int("pickup_location_id").alias("pickup_locationid"),
+        safe_int("dropoff_location_id").alias("dropoff_locationid"),
+        "pickup_datetime", "dropoff_datetime", safe_int("trip_type").alias("trip_type"))
+    return join_zone_roles(trips, known_zones(zones)).select(
+        "tripid", "unique_row_id", "filename", "dispatching_base_num", "affiliated_base_num",
+        "pickup_locationid", "pickup_borough", "pickup_zone",
+        "dropoff_locationid", "dropoff_borough", "dropoff_zone",
+        "pickup_datetime", "dropoff_datetime", "trip_type")
+
+
 def revenue_sum_columns(sums=MART_SUMS) -> list:
     """Exact sums of the money columns (congestion surcharge is not summed)."""
     return [F.sum(src).alias(name) for src, name in sums]

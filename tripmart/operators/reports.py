@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripmart.functions.columns import month_start
+from tripmart.schemas import PAYMENT_LABELS
 
 SUMMARY_KEYS = ["revenue_month", "service_type", "pickup_borough", "pickup_zone",
                 "dropoff_borough", "dropoff_zone", "payment_type_description"]
@@ -131,3 +132,41 @@ def payment_mix_from_summary(summary: DataFrame) -> DataFrame:
         F.sum("tip_sum").cast("decimal(28,4)").alias("tips"))
     total = F.sum("trips").over(Window.partitionBy())
     return per.withColumn("trip_share", _ratio(F.col("trips"), total))
+
+
+def customer_behaviour(fact: DataFrame) -> DataFrame:
+    """When riders travel, how many ride together, how often they pay by card and what they tip.
+
+    One row per service, weekday (1 is Monday) and hour of pickup; trips without a pickup time
+    form one group per service. ``tip_rate`` compares tips with fares over card trips that have both.
+    """
+    card = F.col("payment_type_description") == F.lit(PAYMENT_LABELS[1])
+    both = card & F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull()
+    fares = F.sum(F.when(both, F.col("fare_amount")))
+    tips = F.sum(F.when(both, F.col("tip_amount")))
+    return fact.groupBy("service_type", (F.weekday("pickup_datetime") + 1).alias("weekday"),
+                        F.hour("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("passenger_count").alias("avg_passengers"),
+        (F.sum(F.when(card, 1).otherwise(0)) / F.count(F.lit(1))).alias("card_share"),
+        F.when(fares != 0, tips.cast("double") / fares.cast("double")).alias("tip_rate"))
+
+
+def summary_reports(summary: DataFrame) -> DataFrame:
+    """Trend, zone activity and payment mix in one table, answered from ``fact_summary`` alone."""
+    parts = {"monthly_trend": trend_from_summary(summary),
+             "payment_mix": payment_mix_from_summary(summary)}
+    for role in ("pickup", "dropoff"):
+        parts[f"{role}_zone_activity"] = (zone_activity_from_summary(summary, role)
+                                          .withColumnsRenamed({f"{role}_borough": "borough",
+                                                               f"{role}_zone": "zone"}))
+    columns = {"revenue_month": "timestamp_ntz", "borough": "string", "zone": "string",
+               "payment_type_description": "string", "trips": "bigint",
+               "revenue": "decimal(28,4)", "tips": "decimal(28,4)", "trip_share": "double"}
+    out = None
+    for name, df in parts.items():
+        part = df.select(F.lit(name).alias("report"),
+                         *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+                           for c, t in columns.items()])
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -18,7 +18,7 @@ from tripmart.functions.columns import file_period
 from tripmart.operators import checks, cleaning, loading, modelling, reports
 from tripmart.schemas import MART_COLUMNS, RAW_COLUMNS, SPECS, feed_spec
 from tripmart.sources import feeds
-from tripmart.sources.tables import Warehouse, materialize, read_raw
+from tripmart.sources.tables import Warehouse, materialize, raw_table_name, read_raw
 from tripmart.streaming.ingest import ingest_new_files
 
 log = logging.getLogger(__name__)
@@ -148,12 +148,19 @@ def replace_load_batch(spark: SparkSession, root: str, period: str = "2020-06")
     return loading.load_batch(wh, "yellow", cleaned_feed(spark, root, "yellow"), period)
 
 
-def ingest_month(spark: SparkSession, root: str, service: str, period: str) -> DataFrame:
-    """Raw table after loading ``period`` on top of a backfill of all earlier periods."""
-    wh = Warehouse.for_run(spark, f"ingest_{service}_month")
-    conformed = loading.stage_conformed(wh, service, cleaned_feed(spark, root, service))
-    earlier = conformed.where(file_period("source_file") < F.lit(period))
-    loading.backfill(wh, service, conformed=earlier)
+def ingest_month(spark: SparkSession, root: str, service: str, period: str,
+                 wh: Warehouse | None = None) -> DataFrame:
+    """Raw table after loading ``period``; files of later periods are not looked at.
+
+    Given a warehouse that holds the service's raw table, only ``period`` is loaded, on top of what
+    is there, and loading it again adds nothing. Otherwise all earlier periods are loaded first.
+    """
+    wh = wh or Warehouse.for_run(spark, f"ingest_{service}_month")
+    rows, of = cleaned_feed(spark, root, service), file_period("source_file")
+    if wh.exists(raw_table_name(service)):
+        return raw_columns(loading.ingest_month(wh, service, rows, period))
+    conformed = loading.stage_conformed(wh, service, rows.where(of <= F.lit(period)))
+    loading.backfill(wh, service, conformed=conformed.where(of < F.lit(period)))
     return raw_columns(loading.ingest_conformed_month(wh, service, conformed, period))
 
 
@@ -216,15 +223,22 @@ def staging_views(raw: dict[str, DataFrame], year: int = DEFAULT_YEAR,
 
 
 def build_models(wh: Warehouse, spark: SparkSession, root: str, raw: dict[str, DataFrame],
-                 year: int = DEFAULT_YEAR, sample: int | None = None) -> dict[str, DataFrame]:
-    """Seed, dimension, staging views, fact and mart over raw tables; tables are written."""
+                 year: int = DEFAULT_YEAR, sample: int | None = None,
+                 with_mart: bool = True) -> dict[str, DataFrame]:
+    """Seed, dimension, staging views, fact and, if asked for, mart over raw tables.
+
+    The tables are written.
+    """
     zones = materialize(wh, seed(spark, root), "taxi_zone_lookup")
     dim = materialize(wh, modelling.dim_zones(zones), "dim_zones")
     views = staging_views(raw, year, sample)
     fact = materialize(wh, modelling.fact_trips(views["stg_green_trips"],
                                                 views["stg_yellow_trips"], dim), "fact_trips")
-    mart = materialize(wh, modelling.monthly_zone_revenue(fact), "dm_monthly_zone_revenue")
-    return {"seed": zones, "dim": dim, **views, "fact": fact, "mart": mart}
+    models = {"seed": zones, "dim": dim, **views, "fact": fact}
+    if with_mart:
+        models["mart"] = materialize(wh, modelling.monthly_zone_revenue(fact),
+                                     "dm_monthly_zone_revenue")
+    return models
 
 
 def stg_green_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -245,9 +259,10 @@ def stg_yellow_trips(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -
     return view
 
 
-def _fact(spark: SparkSession, root: str, job: str) -> tuple[Warehouse, dict]:
+def _fact(spark: SparkSession, root: str, job: str,
+          with_mart: bool = False) -> tuple[Warehouse, dict]:
     wh = Warehouse.for_run(spark, job)
-    return wh, build_models(wh, spark, root, build_raw(wh, spark, root))
+    return wh, build_models(wh, spark, root, build_raw(wh, spark, root), with_mart=with_mart)
 
 
 def fact_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -255,9 +270,17 @@ def fact_trips(spark: SparkSession, root: str) -> DataFrame:
     return _fact(spark, root, "fact_trips")[1]["fact"]
 
 
+def fact_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trip fact, fully rebuilt: trips between known zones, with zone names."""
+    wh = Warehouse.for_run(spark, "fact_fhv_trips")
+    raw = _backfill(wh, spark, root, "fhv")
+    zones = modelling.dim_zones(seed(spark, root))
+    return materialize(wh, modelling.fact_fhv_trips(raw, zones), "fact_fhv_trips")
+
+
 def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue mart, fully rebuilt: eleven measures per pickup zone, month and service."""
-    return _fact(spark, root, "monthly_zone_revenue")[1]["mart"].select(*MART_COLUMNS)
+    return _fact(spark, root, "monthly_zone_revenue", True)[1]["mart"].select(*MART_COLUMNS)
 
 
 def dev_sample_mart(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -304,15 +327,17 @@ def check_payment_types(spark: SparkSession, root: str) -> DataFrame:
 
 def check_mart_totals(spark: SparkSession, root: str) -> DataFrame:
     """Data test (error level): mart rows whose monthly total amount is NULL."""
-    mart = _fact(spark, root, "check_mart_totals")[1]["mart"]
+    mart = _fact(spark, root, "check_mart_totals", True)[1]["mart"]
     return checks.mart_totals(mart).select(*MART_COLUMNS)
 
 
 def run_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The eleven declared data tests as a report with failures, severity and status."""
-    _, models = _fact(spark, root, "run_checks")
-    views = {n: models[n] for n in STAGING_NAMES.values()}
-    return checks.run_checks(views, models["seed"], models["mart"])
+    """The eleven declared data tests as a report with failures, severity and status.
+
+    The report is kept with the build, whose status turns to failed on an error-level failure.
+    """
+    wh, models = _fact(spark, root, "run_checks", True)
+    return checked_build(wh, models)
 
 
 def tripid_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -346,11 +371,18 @@ def nightly_full_build(spark: SparkSession, root: str, namespace: str = "dev",
     wh = Warehouse.for_run(spark, "nightly_full_build", namespace)
     raw = build_raw(wh, spark, root, SERVICES)
     models = build_models(wh, spark, root, raw)
+    checked_build(wh, models, fail_on_error)
+    return models["mart"].select(*MART_COLUMNS)
+
+
+def checked_build(wh: Warehouse, models: dict[str, DataFrame],
+                  fail_on_error: bool = False) -> DataFrame:
+    """Run the data tests over a build's models, and keep the report and the build's status."""
     views = {n: models[n] for n in STAGING_NAMES.values()}
     report = materialize(wh, checks.run_checks(views, models["seed"], models["mart"]),
                          "check_report")
     _finish(wh, report, fail_on_error)
-    return models["mart"].select(*MART_COLUMNS)
+    return report
 
 
 def _finish(wh: Warehouse, report: DataFrame, fail_on_error: bool) -> DataFrame:
@@ -433,6 +465,18 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return reports.kpi_from_summary(wh.read("fact_summary"))
 
 
+def summary_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the stored summary, then answer trend, zone activity and payment mix from it."""
+    wh, models = _fact(spark, root, "summary_reports")
+    materialize(wh, reports.fact_summary(models["fact"]), "fact_summary")
+    return reports.summary_reports(wh.read("fact_summary"))
+
+
+def customer_behaviour(spark: SparkSession, root: str) -> DataFrame:
+    """When riders travel, how many ride together, how they pay and what they tip."""
+    return reports.customer_behaviour(_reporting_fact(spark, root, "customer_behaviour"))
+
+
 # ----------------------------------------------------------------------------- streams
 
 def stream_ingest(spark: SparkSession, landing: str, service: str, wh: Warehouse,
@@ -453,9 +497,6 @@ def incremental_refresh(spark: SparkSession, landings: dict[str, str], wh: Wareh
         stream_ingest(spark, landing, service, wh, encoding)
     raw = {s: read_raw(wh, s) for s in MODELLED}
     models = build_models(wh, spark, root, raw, year)
-    views = {n: models[n] for n in STAGING_NAMES.values()}
-    report = materialize(wh, checks.run_checks(views, models["seed"], models["mart"]),
-                         "check_report")
-    _finish(wh, report, False)
+    checked_build(wh, models)
     return models["mart"].select(*MART_COLUMNS)
 

@@ -20,6 +20,19 @@ from tripmart.schemas import SEED_SCHEMA, text_schema
 
 FEED_ENCODING = "ISO-8859-1"
 
+# Options under which every CSV cell is read as written: quotes inside quoted cells are doubled,
+# a backslash is an ordinary character, and a cell may hold line breaks.
+TEXT_CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+
 # Options under which cleaned CSV output reads back exactly: no trimming, quoted text,
 # NULL as an unquoted empty field, microsecond timestamps.
 EXACT_CSV_OPTIONS = {
@@ -108,10 +121,8 @@ def read_feed_csv(spark: SparkSession, paths, encoding: str = FEED_ENCODING) ->
     for header, files in header_layouts(spark, paths, encoding).items():
         if not header:
             continue
-        df = (spark.read.schema(text_schema(header))
-              .option("header", "true").option("enforceSchema", "false")
-              .option("encoding", encoding).option("mode", "FAILFAST")
-              .option("multiLine", "true").csv(files))
+        df = (spark.read.schema(text_schema(header)).options(**TEXT_CSV_OPTIONS)
+              .option("encoding", encoding).csv(files))
         parts.append(df.select(
             feed_file_name("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
@@ -157,11 +168,7 @@ def load_csv_by_header(spark: SparkSession, paths, schema: StructType) -> DataFr
         unknown = [h for h in header if h.lower() not in wanted]
         if unknown:
             raise ValueError(f"columns {unknown} of {files[0]} are not in the table")
-        df = (spark.read.schema(text_schema(header)).option("header", "true")
-              .option("enforceSchema", "false").option("multiLine", "true")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false")
-              .option("mode", "FAILFAST").csv(files))
+        df = spark.read.schema(text_schema(header)).options(**TEXT_CSV_OPTIONS).csv(files)
         by_lower = {h.lower(): h for h in header}
         cols = []
         for f in schema.fields:
@@ -194,8 +201,8 @@ def load_csv_by_header(spark: SparkSession, paths, schema: StructType) -> DataFr
 
 def load_seed(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup CSV as a typed table; ``NA`` and ``N/A`` stay text."""
-    return (spark.read.schema(SEED_SCHEMA).option("header", "true")
-            .option("mode", "FAILFAST").csv(path))
+    return (spark.read.schema(SEED_SCHEMA).options(**TEXT_CSV_OPTIONS)
+            .csv(path))
 
 
 def seed_from_table(zones: DataFrame) -> DataFrame:
