@@ -9,7 +9,7 @@ from helpers import FEB, JAN, MAR, yellow, yellow_feed
 from tripmart.operators import cleaning, loading
 from tripmart.schemas import BATCH_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, YELLOW
 from tripmart.sources.feeds import first_deliveries
-from tripmart.sources.tables import ensure_tables, read_raw
+from tripmart.sources.tables import ensure_tables, read_raw, with_raw_partition
 
 
 def cleaned(spark, rows):
@@ -138,3 +138,18 @@ def test_hot_fingerprints_split_from_the_shuffle(spark, warehouse):
     joined = loading.join_splitting_hot_keys(conformed, per_key, "unique_row_id", 3)
     assert joined.count() == conformed.count()
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_reads_only_the_months_of_the_load(spark, warehouse):
+    month = lambda m, **kw: yellow(JAN, pickup=f"2020-0{m}-05 08:00:00", dropoff=f"2020-0{m}-05 08:10:00", **kw)
+    conformed = lambda rows: loading.conform_to_raw(cleaned(spark, rows), "yellow")
+    # Without a pickup time the first date in the hashed text is the dropoff's; without both there is none.
+    odd = [yellow(JAN, pickup=None), yellow(JAN, pickup=None, dropoff=None), yellow(JAN, vendor="2020-07-01 ")]
+    loading.merge_new_rows(warehouse, "yellow", conformed([month(1), month(2), month(3), *odd]))
+    load = with_raw_partition(conformed([month(2), month(2, fare="9"), *odd]))
+    held = loading.held_rows(warehouse, "yellow", load)
+    assert {r.trip_month for r in held.collect()} == {"2020-01", "2020-02", "2020-07", "none"}
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [trip_month" in plan
+    raw = loading.merge_new_rows(warehouse, "yellow", load)
+    assert raw.count() == 7

@@ -245,6 +245,12 @@ def lineage_tag(service: str, name: str = "source_file") -> Column:
     return _expr(f"concat({lit_sql(service + '_')}, CAST({month} AS STRING), 'data')")
 
 
+def first_month(*names: str) -> Column:
+    """``YYYY-MM`` of the first date in the columns' joined text, NULL as empty; NULL if there is none."""
+    text = F.concat_ws("", *[F.col(n).cast("string") for n in names])
+    return F.nullif(F.regexp_extract(text, r"(\d{4}-\d\d)-\d\d ", 1), F.lit(""))
+
+
 def feed_file_name(name: str) -> Column:
     """Feed file name found in a file path (``yellow_tripdata_2020-03_000.csv.gz``)."""
     return _expr(f"regexp_extract({name_sql(name)}, {lit_sql(FEED_FILE_PATTERN)}, 1)")

@@ -5,26 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast. Small dimensions (the zone seed, the
-# list of delivered files) stay far below it; anything larger is joined by shuffle.
-BROADCAST_MAX_ROWS = 200_000
+# Most bytes a side may have to be broadcast: room for the names of some million files.
+# Anything larger is joined by shuffle.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a count proves it small; otherwise ``df`` for a shuffle join."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def data_bytes(df: DataFrame) -> int:
+    """Size of the rows of ``df`` in memory: the bytes of its texts, and 16 for each row and value."""
+    texts = [F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0)) for f in df.schema.fields
+             if f.dataType.simpleString() == "string"]
+    row = sum(texts, F.lit(16 * (1 + len(df.columns))))
+    return df.select(row.cast("long").alias("size")).agg(F.sum("size")).first()[0] or 0
+
+
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its measured size allows it; otherwise ``df`` for a shuffle join."""
+    return F.broadcast(df) if data_bytes(df) <= max_bytes else df
 
 
 def join_zone_roles(trips: DataFrame, zones: DataFrame,
-                    roles=(("pickup", "pickup_locationid"), ("dropoff", "dropoff_locationid")),
-                    max_zone_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    roles=(("pickup", "pickup_locationid"), ("dropoff", "dropoff_locationid"))
+                    ) -> DataFrame:
     """Inner-join a zone dimension once per role, adding ``<role>_borough`` and ``<role>_zone``.
 
     A trip whose id misses the dimension in any role is dropped. The dimension is broadcast
     once its size is checked, so the trips are never shuffled.
     """
-    zones = checked_broadcast(zones.select("locationid", "borough", "zone"), max_zone_rows)
+    zones = checked_broadcast(zones.select("locationid", "borough", "zone"))
     out = trips
     for role, key in roles:
         z = zones.select(F.col("locationid").alias(f"_{role}_id"),

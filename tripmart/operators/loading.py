@@ -24,9 +24,10 @@ from tripmart.functions.columns import (
     row_fingerprint_sql,
     strict_double,
 )
-from tripmart.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast, new_rows
-from tripmart.schemas import BATCH_SCHEMA, RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
+from tripmart.operators.joins import BROADCAST_MAX_BYTES, checked_broadcast, data_bytes, new_rows
+from tripmart.schemas import BATCH_SCHEMA, MERGE_PARTITION, RAW_COLUMNS, RAW_SCHEMA
 from tripmart.sources.tables import (
+    RAW_PARTITIONS,
     Warehouse,
     raw_table_name,
     read_raw,
@@ -134,12 +135,11 @@ def join_splitting_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
 
     Keys holding more than ``hot_rows`` rows are joined by broadcast, so their rows are never
     shuffled into one task; there are at most (all rows / ``hot_rows``) of them, and their
-    count is checked before broadcasting. All other keys are joined by an ordinary shuffle.
+    size is checked before broadcasting. All other keys are joined by an ordinary shuffle.
     ``per_key`` should be a stored table, since it is read more than once.
     """
     hot = per_key.where(F.col("_rows") > hot_rows)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > BROADCAST_MAX_ROWS:
+    if not 0 < data_bytes(hot) <= BROADCAST_MAX_BYTES:
         return rows.join(per_key, key, "inner")
     hot_keys = F.broadcast(hot)
     hot_part = rows.join(hot_keys, key, "inner")
@@ -210,17 +210,26 @@ def merge_new_rows(wh: Warehouse, service: str, rows: DataFrame,
                    key: str = "unique_row_id") -> DataFrame:
     """Insert-only merge: append the rows whose fingerprint the raw table lacks; return it.
 
-    Never updates or deletes. Repeats inside ``rows`` are all appended. The raw table is
-    stored partitioned by pickup year; the merge reads only its key column. A table that does
-    not exist yet holds no fingerprints, so the first load appends every row without a join.
+    Never updates or deletes. Repeats inside ``rows`` are all appended. Of the raw table, the
+    merge reads only the key column, and only the merge months that ``rows`` touch: its work
+    follows the load, not the history. A table that does not exist yet holds no fingerprints, so
+    the first load appends every row without a join.
     """
     name = raw_table_name(service)
-    rows = rows.select(*RAW_COLUMNS)
-    fresh = new_rows(rows, read_raw(wh, service), key) if wh.exists(name) else rows
-    wh.write(with_raw_partition(fresh), name, "append", [RAW_PARTITION])
+    fresh = with_raw_partition(rows.select(*RAW_COLUMNS))
+    if wh.exists(name):
+        fresh = new_rows(fresh, held_rows(wh, service, fresh), key)
+    # One file per partition and task would be many small ones, so rows are first gathered by partition.
+    wh.write(fresh.hint("rebalance", *RAW_PARTITIONS), name, "append", RAW_PARTITIONS)
     return read_raw(wh, service)
 
 
+def held_rows(wh: Warehouse, service: str, rows: DataFrame) -> DataFrame:
+    """The raw table's rows that may share a fingerprint with ``rows``: those of the same merge months."""
+    months = [r[0] for r in rows.select(MERGE_PARTITION).distinct().collect()]
+    return read_raw(wh, service).where(F.col(MERGE_PARTITION).isin(months))
+
+
 def load_batch(wh: Warehouse, service: str, cleaned: DataFrame, period: str) -> DataFrame:
     """Replace the service's load batch table with one period's conformed rows; return it."""
     batch = conform_to_raw(period_rows(cleaned, period), service, codes="double", keep=())

@@ -194,6 +194,9 @@ BATCH_SCHEMA = StructType([
 
 # Raw tables are stored partitioned by the calendar year of pickup.
 RAW_PARTITION = "pickup_year"
+# Second partition column: the month that a row's fingerprint text names first, which a merge prunes by.
+MERGE_PARTITION = "trip_month"
+NO_MONTH = "none"
 
 SEED_SCHEMA = _struct([("locationid", I), ("borough", S), ("zone", S), ("service_zone", S)])
 

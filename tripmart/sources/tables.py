@@ -15,9 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tripmart.schemas import BATCH_SCHEMA, RAW_PARTITION, RAW_SCHEMA
+from tripmart.functions.columns import first_month
+from tripmart.schemas import BATCH_SCHEMA, MERGE_PARTITION, NO_MONTH, RAW_PARTITION, RAW_SCHEMA
+
+RAW_PARTITIONS = [RAW_PARTITION, MERGE_PARTITION]
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -140,22 +143,32 @@ def batch_table_name(service: str) -> str:
 
 
 def raw_storage_schema() -> StructType:
-    """Stored layout of a raw table: the 22 raw columns plus the pickup-year partition."""
-    return StructType(RAW_SCHEMA.fields + [StructField(RAW_PARTITION, IntegerType(), True)])
+    """Stored layout of a raw table: the 22 raw columns plus the two partition columns."""
+    return StructType(RAW_SCHEMA.fields + [StructField(RAW_PARTITION, IntegerType(), True),
+                                           StructField(MERGE_PARTITION, StringType(), True)])
 
 
 def ensure_tables(wh: Warehouse, service: str) -> None:
     """Create the namespace, the raw table and the load batch table of a service if missing."""
-    wh.ensure_empty(raw_table_name(service), raw_storage_schema(), [RAW_PARTITION])
+    wh.ensure_empty(raw_table_name(service), raw_storage_schema(), RAW_PARTITIONS)
     wh.ensure_empty(batch_table_name(service), BATCH_SCHEMA)
 
 
 def with_raw_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(RAW_PARTITION, F.year("pickup_datetime"))
+    """Add the pickup year, for queries, and the merge month, for loads.
+
+    The merge month depends on nothing but the text that the fingerprint hashes (the first date in
+    it), so rows with equal fingerprints always share it, whatever their times say. A date ends in
+    a space, which numbers lack, so the two numbers at the text's end can't be part of one.
+    """
+    month = first_month("vendorid", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
+                        "dropoff_location_id")
+    return (df.withColumn(RAW_PARTITION, F.year("pickup_datetime"))
+            .withColumn(MERGE_PARTITION, F.coalesce(month, F.lit(NO_MONTH))))
 
 
 def read_raw(wh: Warehouse, service: str) -> DataFrame:
-    """The raw table of a service: 22 columns plus its ``pickup_year`` partition column."""
+    """The raw table of a service: 22 columns plus its two partition columns."""
     return wh.read(raw_table_name(service), raw_storage_schema())
 
 
