@@ -265,6 +265,18 @@ def backfill(wh: Warehouse, service: str, cleaned: DataFrame | None = None,
     return merge_new_rows(wh, service, kept)
 
 
+def load_year(wh: Warehouse, service: str, cleaned: DataFrame, year: int) -> tuple[int, int, int]:
+    """Add one year's files to the raw table; return the rows offered, rows added and rows held after.
+
+    Every value is parsed before the table is touched, so a load that fails leaves it as it was.
+    """
+    of_year = file_period_code("source_file").between(year * 100, year * 100 + 99)
+    conformed = stage_conformed(wh, service, cleaned.where(of_year))
+    before = read_raw(wh, service).count() if wh.exists(raw_table_name(service)) else 0
+    after = backfill(wh, service, conformed=conformed).count()
+    return conformed.count(), after - before, after
+
+
 def ingest_conformed_month(wh: Warehouse, service: str, conformed: DataFrame,
                            period: str) -> DataFrame:
     """``ingest_month`` from staged conformed rows: replace the batch, then merge it."""

@@ -7,12 +7,14 @@ result, never over the fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripmart.functions.columns import month_start
-from tripmart.schemas import PAYMENT_LABELS
+from tripmart.schemas import MART_SUMS, PAYMENT_LABELS
 
 SUMMARY_KEYS = ["revenue_month", "service_type", "pickup_borough", "pickup_zone",
                 "dropoff_borough", "dropoff_zone", "payment_type_description"]
@@ -152,6 +154,40 @@ def customer_behaviour(fact: DataFrame) -> DataFrame:
         F.when(fares != 0, tips.cast("double") / fares.cast("double")).alias("tip_rate"))
 
 
+def mart_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Mart rows that only one of two builds has (added, removed) or whose trips or sums differ (changed).
+
+    NULLs equal each other, in keys and values.
+    """
+    keys = ["revenue_zone", "revenue_month", "service_type"]
+    values = F.struct("total_monthly_trips", *[name for _, name in MART_SUMS])
+    side = lambda df, name: df.select(*keys, F.lit(name).alias("build"), values.alias("v"))
+    of = lambda name: F.max(F.when(F.col("build") == name, F.col("v"))).alias(name)
+    both = side(before, "before").union(side(after, "after")).groupBy(*keys).agg(of("before"), of("after"))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *keys, change.alias("change"),
+        F.col("before.total_monthly_trips").alias("trips_before"), F.col("after.total_monthly_trips").alias("trips_after"),
+        F.col("before.revenue_monthly_total_amount").alias("revenue_before"),
+        F.col("after.revenue_monthly_total_amount").alias("revenue_after"))
+
+
+def losses_by_step(steps: dict[str, DataFrame], totals=()) -> DataFrame:
+    """Per ``period``, how many rows each step of a funnel loses on the way to the next.
+
+    ``steps`` maps a column name to the rows that enter that step, in order; the last counts what is
+    left. Steps named in ``totals`` report all rows that enter them instead.
+    """
+    names = list(steps)
+    counts = [df.groupBy("period").agg(F.count(F.lit(1)).alias("n")).select("period", F.lit(name).alias("step"), "n")
+              for name, df in steps.items()]
+    rows = reduce(DataFrame.union, counts).groupBy("period").agg(
+        *[F.coalesce(F.sum(F.when(F.col("step") == name, F.col("n"))), F.lit(0)).alias(name) for name in names])
+    return rows.select("period", *[
+        (F.col(name) if name in totals or name == names[-1] else F.col(name) - F.col(after)).cast("long").alias(name)
+        for name, after in zip(names, names[1:] + names[-1:])])
+
+
 def summary_reports(summary: DataFrame) -> DataFrame:
     """Trend, zone activity and payment mix in one table, answered from ``fact_summary`` alone."""
     parts = {"monthly_trend": trend_from_summary(summary),

@@ -13,10 +13,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmart.functions.columns import file_period
+from tripmart.functions.columns import file_period, safe_int
 from tripmart.operators import checks, cleaning, loading, modelling, reports
-from tripmart.schemas import MART_COLUMNS, RAW_COLUMNS, SPECS, feed_spec
+from tripmart.operators.joins import checked_broadcast, join_zone_roles
+from tripmart.schemas import BATCH_SCHEMA, MART_COLUMNS, RAW_COLUMNS, SPECS, feed_spec
 from tripmart.sources import feeds
 from tripmart.sources.tables import Warehouse, materialize, raw_table_name, read_raw
 from tripmart.streaming.ingest import ingest_new_files
@@ -91,15 +93,19 @@ def off_period_rows(spark: SparkSession, root: str) -> DataFrame:
                                                    "rows")
 
 
-def export_cleaned_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Write cleaned yellow rows as header CSV per file period; return them read back."""
-    wh = Warehouse.for_run(spark, "export_cleaned_feed")
-    cleaned = cleaned_feed(spark, root, "yellow")
+def named_by_period(cleaned: DataFrame, service: str) -> DataFrame:
+    """Cleaned rows with the name of their monthly data set (``yellow_2020_3``) for their file's."""
     period = file_period("source_file")
-    named = cleaned.select(
-        F.concat(F.lit("yellow_"), F.substring(period, 1, 4), F.lit("_"),
+    return cleaned.select(
+        F.concat(F.lit(f"{service}_"), F.substring(period, 1, 4), F.lit("_"),
                  F.substring(period, 6, 2).cast("int").cast("string")).alias("cleaned_name"),
         *[c for c in cleaned.columns if c != "source_file"])
+
+
+def export_cleaned_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Write cleaned yellow rows as header CSV per file period; return them read back."""
+    wh = Warehouse.for_run(spark, "export_cleaned_feed")
+    named = named_by_period(cleaned_feed(spark, root, "yellow"), "yellow")
     out = wh.path("cleaned_csv")
     feeds.write_clean_csv(named, out)
     schema = named.schema
@@ -179,6 +185,31 @@ def ingest_fhv_month(spark: SparkSession, root: str) -> DataFrame:
     return ingest_month(spark, root, "fhv", "2019-11")
 
 
+def load_years_into_warehouse(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
+    """Load each service year by year into one warehouse, replay its last year, report every load."""
+    wh = wh or Warehouse.for_run(spark, "load_years")
+    loads = []
+    for service in SERVICES:
+        feed = cleaned_feed(spark, root, service)
+        years = sorted(r[0] for r in feed.select(F.substring(file_period("source_file"), 1, 4).cast("int"))
+                       .distinct().collect())
+        for number, year in enumerate(years + years[-1:], 1):
+            loads.append((service, number, year, *loading.load_year(wh, service, feed, year)))
+    return spark.createDataFrame(loads, "service string, load_number int, year int, rows_offered bigint, "
+                                        "rows_added bigint, table_rows bigint")
+
+
+def load_cleaned_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write every service's cleaned rows as monthly CSV files, then load the batch from the files alone."""
+    wh = Warehouse.for_run(spark, "load_cleaned_csv")
+    folders = []
+    for service in SERVICES:
+        folders.append(wh.path(f"{service}_csv"))
+        feeds.write_clean_csv(named_by_period(cleaned_feed(spark, root, service), service), folders[-1])
+    trips = StructType(BATCH_SCHEMA.fields[2:])
+    return wh.write(feeds.load_csv_by_header(spark, folders, trips, "cleaned_name"), "cleaned_batch")
+
+
 def new_rows_for_month(spark: SparkSession, root: str, service: str = "green",
                        period: str = "2020-03") -> DataFrame:
     """The rows a period's load would append, given all earlier periods loaded; no writes."""
@@ -472,6 +503,51 @@ def summary_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.summary_reports(wh.read("fact_summary"))
 
 
+def mart_revisions(spark: SparkSession, root: str, cutoff: str = "2021-01-01 00:00:00") -> DataFrame:
+    """What the files landed since ``cutoff`` changed in the revenue mart."""
+    wh = Warehouse.for_run(spark, "mart_revisions")
+    zones = modelling.dim_zones(seed(spark, root))
+    builds = {name: Warehouse(spark, wh.root, name, register=False) for name in ("before", "after")}
+    raw = {name: {} for name in builds}
+    for service in MODELLED:
+        conformed = loading.stage_conformed(wh, service, cleaned_feed(spark, root, service))
+        landed = feeds.read_feed_table(spark, feed_path(root, service)).where(
+            F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")).select("source_file").distinct()
+        early = conformed.join(checked_broadcast(landed), "source_file", "left_semi")
+        for name, rows in (("before", early), ("after", conformed)):
+            raw[name][service] = loading.backfill(builds[name], service, conformed=rows)
+    marts = []
+    for name, tables in raw.items():
+        fact = modelling.fact_trips(modelling.stg_green(tables["green"]), modelling.stg_yellow(tables["yellow"]), zones)
+        marts.append(builds[name].write(modelling.monthly_zone_revenue(fact), "dm_monthly_zone_revenue"))
+    return reports.mart_revisions(*marts)
+
+
+def trip_reconciliation(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per service and file period: the rows delivered, those in the fact, and where the others drop out."""
+    wh = Warehouse.for_run(spark, "trip_reconciliation")
+    zones = modelling.known_zones(modelling.dim_zones(seed(spark, root)))
+    dated = lambda df: df.withColumn("period", file_period("source_file"))
+    parts = []
+    for service in MODELLED:
+        conformed = loading.stage_conformed(wh, service, cleaned_feed(spark, root, service))
+        kept = dated(wh.write(loading.first_period_rows(conformed, wh=wh), f"{service}_kept")).drop("source_file")
+        vendor = modelling.drop_null_keys(kept, ["vendorid"])
+        in_year = modelling.filter_year(vendor, "pickup_datetime", year) if service == "yellow" else vendor
+        # Equal rows are of one period, so the period never decides which trip stays.
+        unique = (modelling.dedup_by_key(vendor, ["vendorid", "pickup_datetime"], ["unique_row_id"])
+                  if service == "green" else in_year)
+        placed = unique.select("period", safe_int("pickup_location_id").alias("pickup_locationid"),
+                               safe_int("dropoff_location_id").alias("dropoff_locationid"))
+        steps = {"delivered_rows": dated(feeds.read_feed_table(spark, feed_path(root, service))),
+                 "file_rows": dated(conformed), "already_loaded": dated(conformed), "no_vendor": kept,
+                 "outside_year": vendor, "duplicate_trips": in_year, "unknown_zone": unique,
+                 "fact_rows": join_zone_roles(placed, zones)}
+        parts.append(reports.losses_by_step(steps, totals=("delivered_rows", "file_rows"))
+                     .select(F.lit(service).alias("service"), "*"))
+    return modelling.union_services(*parts)
+
+
 def customer_behaviour(spark: SparkSession, root: str) -> DataFrame:
     """When riders travel, how many ride together, how they pay and what they tip."""
     return reports.customer_behaviour(_reporting_fact(spark, root, "customer_behaviour"))

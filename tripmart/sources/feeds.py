@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.functions.columns import feed_file_name, parse_timestamp, strict_double
 from tripmart.operators.joins import checked_broadcast
-from tripmart.schemas import SEED_SCHEMA, text_schema
+from tripmart.schemas import SEED_SCHEMA, FeedSpec, text_schema
 
 FEED_ENCODING = "ISO-8859-1"
 
+# Headers read at once: each takes one request to the file system.
+HEADER_READERS = 32
+
 # Options under which every CSV cell is read as written: quotes inside quoted cells are doubled,
 # a backslash is an ordinary character, and a cell may hold line breaks.
 TEXT_CSV_OPTIONS = {
@@ -100,22 +104,36 @@ def _expand(spark: SparkSession, paths) -> list[str]:
 
 def header_layouts(spark: SparkSession, paths, encoding: str = FEED_ENCODING) -> dict:
     """Files grouped by header: ``{(column, ...): [path, ...]}``. Reads one line per file."""
-    groups = defaultdict(list)
-    for path in _expand(spark, paths):
-        line = _first_line(spark, path, encoding)
+    groups, files = defaultdict(list), _expand(spark, paths)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        lines = list(pool.map(lambda path: _first_line(spark, path, encoding), files))
+    for path, line in zip(files, lines):
         header = tuple(next(csv.reader([line]))) if line else ()
         groups[header].append(path)
     return dict(groups)
 
 
-def read_feed_csv(spark: SparkSession, paths, encoding: str = FEED_ENCODING) -> DataFrame:
+def _declared(header, spec: FeedSpec | None, file: str) -> dict[str, str | None]:
+    """Output column to the header's column (None if absent): those of ``spec``, or all of the header."""
+    if spec is None:
+        return {h: h for h in header}
+    have = {h.lower(): h for h in header}
+    missing = [h for h in spec.headers if h.lower() not in have and h not in spec.optional]
+    if missing:
+        raise ValueError(f"{file} lacks required columns {missing}")
+    return {h: have.get(h.lower()) for h in spec.headers}
+
+
+def read_feed_csv(spark: SparkSession, paths, encoding: str = FEED_ENCODING,
+                  spec: FeedSpec | None = None) -> DataFrame:
     """Read landed feed CSV files (gzip follows the suffix) into the feed-table shape.
 
     Columns bind by each file's own header: files are grouped by header layout, each group is
     read with a declared all-text schema that Spark validates against every file's header,
     and the groups are unioned by name (a column a layout lacks is NULL).
     ``source_file`` is the feed file name in the path, ``landed_at`` the file's modification
-    time.
+    time. Given a ``spec``, the result has exactly its columns: a file that lacks a required one
+    fails the read, and undeclared ones are ignored.
     """
     parts = []
     for header, files in header_layouts(spark, paths, encoding).items():
@@ -126,7 +144,8 @@ def read_feed_csv(spark: SparkSession, paths, encoding: str = FEED_ENCODING) ->
         parts.append(df.select(
             feed_file_name("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            *[F.col(f"`{h}`") for h in header]))
+            *[F.col(f"`{h}`").alias(c) if h else F.lit(None).cast("string").alias(c)
+              for c, h in _declared(header, spec, files[0]).items()]))
     if not parts:
         raise ValueError(f"no feed files with a header under {paths!r}")
     out = parts[0]
@@ -156,12 +175,16 @@ def read_clean_csv(spark: SparkSession, path: str, schema: StructType,
     return df.select(*schema.fieldNames())
 
 
-def load_csv_by_header(spark: SparkSession, paths, schema: StructType) -> DataFrame:
+def load_csv_by_header(spark: SparkSession, paths, schema: StructType,
+                       name_col: str | None = None) -> DataFrame:
     """Bulk-load cleaned CSV files into ``schema``, binding columns by header name.
 
     An empty field is NULL, a header column outside ``schema`` fails the load, a value its
-    column type cannot hold fails the load, and a schema column a file lacks is NULL.
+    column type cannot hold fails the load, and a schema column a file lacks is NULL. ``name_col``
+    adds the name of each file's data set, as ``write_clean_csv`` put it into the path.
     """
+    named = [] if name_col is None else [
+        F.regexp_extract("_metadata.file_path", f"/{name_col}=([^/]+)/", 1).alias(name_col)]
     wanted = {f.name.lower(): f for f in schema.fields}
     parts = []
     for header, files in header_layouts(spark, paths, "UTF-8").items():
@@ -190,9 +213,10 @@ def load_csv_by_header(spark: SparkSession, paths, schema: StructType) -> DataFr
             else:
                 v = c.cast(f.dataType)
             cols.append(v.alias(f.name))
-        parts.append(df.select(*cols))
+        parts.append(df.select(*named, *cols))
     if not parts:
-        return spark.createDataFrame([], schema)
+        names = [] if name_col is None else [StructField(name_col, StringType())]
+        return spark.createDataFrame([], StructType(names + schema.fields))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
