@@ -151,6 +151,16 @@ def _confirmed(width: int, percent: int):
     return confirm
 
 
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` that their marks don't rule out; the bound is that of ``_possible``, so no link is lost."""
+    of = lambda side: classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("marks").alias(f"marks_{side}"))
+    only = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda n, k: n + k)
+    enough = lambda n, m, lacking: 100 * (F.col(n) - lacking) >= percent * (F.col(m) + lacking)
+    return (pairs.join(of("a"), "a").join(of("b"), "b")
+            .where(enough("n_a", "n_b", only(F.col("marks_a"), F.col("marks_b"))) & enough("n_b", "n_a", only(F.col("marks_b"), F.col("marks_a"))))
+            .select("a", "b"))
+
+
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose texts' full shingle sets are similar enough."""
     texts = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
@@ -189,7 +199,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     nodes = first.select("a").union(first.select("b")).distinct().withColumnRenamed("a", "doc_id")
     # One text per id, of the documents in question only.
     texts = written(docs.join(nodes, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")), "texts")
-    links = written(_links(first, texts, width, percent), "links")
+    links = written(_links(_likely(first, classes, percent), texts, width, percent), "links")
     found = components(links)
 
     placed = buckets.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
