@@ -56,6 +56,20 @@ def test_page_text(spark):
     assert got == {100: "T & U\na b cd", 101: "", 102: "one"} | {k: f"Story {k} tells of {k * 7} things" for k in range(5)}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="single comments-open"><div class="layout with-sidebar"><article><p>Own text</article></div>', "Own text"),
+    ('<form id="search"><main><p>Own text</main>Send</form>', "Own text"),
+    ('<div class="related"><article>Card</article></div><article>Own text</article>', "Own text"),
+    ('<div class="widget"><article>Own text</article>Vote</div>', "Own text"),
+    ('<article><ul><li class="share">Send<ul><li>Mail</ul><li>Own</ul><p>text</article>', "Own\ntext"),
+    ('<article><table><tr><td class="ad">Buy<td>Own<tr class="ad"><td>Buy</table><p>text</article>', "Own\ntext"),
+    ('<article><dl><dt class="ad">Buy<dd>Own</dl><p>text</article>', "Own\ntext"),
+])
+def test_only_labelled_elements_are_left_out(page, text):
+    found = html.page_blocks(page)
+    assert "\n".join(block for block, inside in found if inside) == text
+
+
 @pytest.mark.parametrize("hot", [0, 2000])
 def test_shards_are_even_and_gapless(spark, hot):
     rows = [(i, "same" * 50 if i < hot else "x" * random.Random(i).randrange(400)) for i in range(4000)]

@@ -39,38 +39,49 @@ BLOCKS = OUTSIDE | ARTICLE | {
 #: Elements that part words without ending a block.
 SPACES = {"br", "td", "th", "option"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Names that mark an element as no part of the article, as a whole class, id or role.
 LABELS = set("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices
     popup modal overlay newsletter subscribe subscription signup menu menus nav navbar navigation breadcrumb breadcrumbs sidebar widget widgets related
     recommended recommendations share sharing social comment comments disqus replies reply respond footer masthead toolbar pagination pager login search
-    contentinfo complementary skip hidden""".split())
+    contentinfo complementary skip hidden ad-slot ad-container ad-banner ad-wrapper cookie-banner cookie-notice cookie-consent newsletter-signup
+    main-menu main-nav site-nav nav-menu nav-links site-header site-footer page-footer widget-area related-posts related-articles share-buttons
+    social-share social-links comment-list comments-area comment-respond comment-form disqus-thread search-form skip-link""".split())
+#: Elements that may omit their end tag: what ends them when it begins beside them, and the elements that hold them.
+_ROWS = {"tr", "tbody", "thead", "tfoot"}
+OPEN_ENDED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": (_ROWS, {"table"}),
+              "td": ({"td", "th"} | _ROWS, {"table"}), "th": ({"td", "th"} | _ROWS, {"table"}), "option": ({"option", "optgroup"}, {"select", "datalist"})}
 
 
 def _left_out(name: str, attributes: str, in_article: bool) -> bool:
     if name in OUTSIDE or (name == "header" and not in_article):
         return True
-    if not attributes or name in ARTICLE | {"body", "html"} and "comment" not in attributes:
+    if not attributes or name in {"main", "body", "html"} or name == "article" and "comment" not in attributes:
         return False
     for key, *value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(value).lower()
-        if key in ("class", "id", "role") and not LABELS.isdisjoint(re.split(r"[^a-z]+", value)):
+        if key in ("class", "id", "role") and not LABELS.isdisjoint(value.replace("_", "-").split()):
             return True
         if key == "style" and re.search(r"display\s*:\s*none", value) or key == "aria-hidden" and value == "true":
             return True
-    return bool(re.search(r"(?:^|\s)hidden(?:\s|$)", attributes))
+    return bool(re.search(r"(?:^|\s)hidden(?:\s|$)", _ATTRIBUTE.sub("", attributes)))
 
 
-def page_blocks(page: str) -> tuple[list[str], list[str]]:
-    """The blocks of text in the page's declared article, and those outside one."""
-    found: tuple[list[str], list[str]] = ([], [])
+def page_blocks(page: str) -> list[tuple[str, bool]]:
+    """The page's blocks of text in order, each with whether it stands in an article.
+
+    An element that is left out still gives its ``main``, and its ``article`` if the page has none elsewhere.
+    """
+    found: list[tuple[str, int]] = []
     parts: list[str] = []
     articles, skipped, depth, at = 0, "", 0, 0
+    around: tuple[str, int] | None = None  # the element left out around the present article
+    place = 0  # 0 outside an article, 1 in an article, 2 in an article within an element that is left out
 
     def end_block() -> None:
         text = "".join(parts)
         parts.clear()
         if words := " ".join((html.unescape(text) if "&" in text else text).split()):
-            found[not articles].append(words)
+            found.append((words, place))
 
     while tag := _TAG.search(page, at):
         if not skipped and tag.start() > at:
@@ -83,8 +94,22 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
             end = re.compile(f"</{name}(?=[\\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
+        if skipped and name in ARTICLE and not (closes or articles or skipped in ("template", "article")) and not _left_out(name, tag[3], False):
+            around, skipped = (skipped, depth), ""
+            articles, place = 1, 1 if name == "main" else 2
+            continue
         if skipped == "p" and name in BLOCKS:
             skipped = ""  # a paragraph ends where the next block begins
+        elif skipped in OPEN_ENDED:
+            beside, holders = OPEN_ENDED[skipped]
+            if name in holders and not (closes and depth == 1):
+                depth += -1 if closes else 1
+                continue
+            if depth > 1 or name not in beside | holders:
+                continue
+            ended, skipped = skipped, ""
+            if closes and name == ended:
+                continue
         elif skipped:
             depth += (name == skipped) * (-1 if closes else 1)
             skipped = skipped if depth else ""
@@ -95,15 +120,19 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
             parts.append(" ")
         if closes:
             articles = max(0, articles - (name in ARTICLE))
+            if around and not articles:
+                (skipped, depth), around = around, None
+            place = place if articles else 0
         elif name not in VOID and _left_out(name, tag[3], articles > 0):
             end_block() if name in BLOCKS else None
             skipped, depth = name, 1
-        else:
-            articles += name in ARTICLE
+        elif name in ARTICLE:
+            articles, place = articles + 1, place or 1
     if not skipped:
         parts.append(page[at:])
     end_block()
-    return found
+    declared = any(kind == 1 for _, kind in found)
+    return [(text, kind > 0) for text, kind in found if kind < 2 or not declared]
 
 
 def _runs(blocks: list[str]) -> list[tuple[int, int]]:
@@ -125,7 +154,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, others = [], []
         for page in batch.column("html"):
-            article, other = page_blocks(page.as_py() or "")
+            found = page_blocks(page.as_py() or "")
+            article, other = ([text for text, inside in found if inside is kind] for kind in (True, False))
             texts.append("\n".join(article) if article else None)
             others.append(None if article else [{"block": b, "run": r, "blocks": n} for b, (r, n) in zip(other, _runs(other))])
         yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url"]).columns, pa.array(texts, types[0]), pa.array(others, types[1])],
