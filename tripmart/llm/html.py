@@ -1,26 +1,34 @@
-"""Main text of web pages: what the page marks as its article, or else what its host does not repeat.
+"""Main text of web pages: what a page does not share with the other pages of its host, checked against its markup.
 
-Markup settles most blocks: menus, forms, adverts and the like are left out, and the content of ``article`` or
-``main`` is the text. Pages without such an element are compared with the other pages of their host in a sparse
-suffix array, with one suffix per block of text: runs of blocks that stand on several pages are boilerplate,
-and the unique runs are the text.
+Elements labelled as menus, forms, adverts and the like are left out. The words of all that remains, inside an ``article``
+or not, are compared with the host's other pages: sentences that lie wholly in runs of words found on several pages are
+boilerplate. Of the rest, the text inside the declared article is taken alone if it is the larger part.
+
+The suffixes of the words are dealt out by their leading hash bits, so neither a large host nor a block that stands
+on all its pages gathers in one task.
 """
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.storage import written
+from tripmart.llm.words import Block, mix, slices, whole, windows
 
-#: A repeated run of blocks counts from so many words on so many pages of a host.
+#: A repeated run counts from so many words on so many pages of a host.
 MIN_WORDS, MIN_PAGES = 5, 3
+#: Bits of a run's hash that choose where it is counted.
+DEALT_BITS = 10
+
+#: Bytes that end a sentence or another part of a block.
+_ENDS = np.isin(np.arange(256), list(b".!?:;|"))
 
 #: A comment, a tag (end mark, name, attributes) or a declaration.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-zA-Z/][^>]*>|<[!?][^>]*>""", re.S)
@@ -135,55 +143,135 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
     return [(text, kind > 0) for text, kind in found if kind < 2 or not declared]
 
 
-def _runs(blocks: list[str]) -> list[tuple[int, int]]:
-    """Per block, the start of its suffix: whole blocks with ``MIN_WORDS`` words at least, as a hash, and their number."""
-    sizes = [len(b.split()) for b in blocks]
-    out = []
-    for i in range(len(blocks)):
-        j, words = i, 0
-        while j < len(blocks) and words < MIN_WORDS:
-            words += sizes[j]
-            j += 1
-        key = hashlib.blake2b("\n".join(blocks[i:j]).encode("utf-8", "replace"), digest_size=8).digest()
-        out.append((int.from_bytes(key, "little", signed=True), j - i if words >= MIN_WORDS else 0))
-    return out
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of pages, each one row, so that what is found out about a group reaches it once."""
+    for batch in batches:
+        for part in slices(batch, "html"):
+            found = [page_blocks(page.as_py() or "") for page in part.column("html")]
+            blocks = pa.array([[text for text, _ in page] for page in found], pa.list_(pa.string()))
+            inside = pa.array([[kind for _, kind in page] for page in found], pa.list_(pa.bool_()))
+            pages = pa.StructArray.from_arrays([*part.select(["page_id", "url", "host"]).columns, blocks, inside], ["page_id", "url", "host", "blocks", "inside"])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(pages)], pa.int32()), pages)], ["pages"])
+
 
+class _Words:
+    """The words of a group's pages, and the ``runs`` of ``MIN_WORDS`` of them (hashes with the host) that start ``at`` a word."""
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.string(), pa.list_(pa.struct([("block", pa.string()), ("run", pa.int64()), ("blocks", pa.int64())]))]
+    def __init__(self, pages: list[dict]):
+        self.text: Block = whole(pa.array(["\n".join(p["blocks"]) for p in pages], pa.string()))
+        self.starts, self.ends = self.text.words()
+        self.row = self.text.row_of(self.starts)
+        hosts = whole(pa.array([p["host"] or "" for p in pages], pa.string()))
+        host = hosts.hashes(hosts.starts[:-1], hosts.starts[1:])
+        runs, at = windows(self.text.hashes(self.starts, self.ends), self.row, MIN_WORDS)
+        known = np.array([p["host"] is not None for p in pages], bool)[self.row[at]]
+        self.at = at[known]
+        self.runs = mix(runs[known] ^ host[self.row[self.at]])
+
+    def covered(self, repeated: np.ndarray) -> np.ndarray:
+        """The words that lie in a repeated run."""
+        edges = np.zeros(len(self.starts) + 1, np.int64)
+        at = self.at[np.isin(self.runs, repeated)]
+        np.add.at(edges, at, 1)
+        np.add.at(edges, at + MIN_WORDS, -1)
+        return np.cumsum(edges[:-1]) > 0
+
+    def boilerplate(self, repeated: np.ndarray) -> np.ndarray:
+        """The words of sentences that lie in repeated runs as a whole."""
+        covered = self.covered(repeated)
+        if not covered.any():
+            return covered
+        data, last = self.text.data, np.append(self.row[1:] != self.row[:-1], True)
+        last |= _ENDS[data[self.ends - 1]] | (data[np.minimum(self.ends, len(data) - 1)] == ord("\n"))
+        first = np.append(0, np.flatnonzero(last[:-1]) + 1)
+        return np.repeat(np.logical_and.reduceat(covered, first), np.diff(np.append(first, len(last))))
+
+
+def _hashes(found: list[bytes] | None) -> np.ndarray:
+    return np.frombuffer(b"".join(found or []), np.uint64)
+
+
+def _parts(group: int, runs: np.ndarray, counted: bool) -> pa.RecordBatch:
+    """Sorted ``runs`` of a group, a row for each value of their leading bits."""
+    part = (runs >> np.uint64(64 - DEALT_BITS)).astype(np.int32)
+    edges = np.flatnonzero(np.diff(part, prepend=-1))
+    found = [runs[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(runs)))]
+    return pa.RecordBatch.from_arrays([pa.array(part[edges]), pa.array([group] * len(edges), pa.int64()), pa.array([counted] * len(edges), pa.bool_()),
+                                       pa.array(found, pa.binary())], ["part", "group", "counted", "runs"])
+
+
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each group's runs by their leading bits, a run once per page up to ``MIN_PAGES``.
+
+    With ``repeated`` runs given, only these are looked for, and only pages that have ``MIN_WORDS`` words in a row of their own
+    count: the copies of one page, which have none, don't make its text boilerplate.
+    """
     for batch in batches:
-        texts, others = [], []
-        for page in batch.column("html"):
-            found = page_blocks(page.as_py() or "")
-            article, other = ([text for text, inside in found if inside is kind] for kind in (True, False))
-            texts.append("\n".join(article) if article else None)
-            others.append(None if article else [{"block": b, "run": r, "blocks": n} for b, (r, n) in zip(other, _runs(other))])
-        yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url"]).columns, pa.array(texts, types[0]), pa.array(others, types[1])],
-                                         ["page_id", "url", "text", "others"])
+        for group in batch.to_pylist():
+            words = _Words(group["pages"])
+            runs, row = words.runs, words.row[words.at]
+            if "repeated" in group:
+                repeated = _hashes(group["repeated"])
+                own = np.append(0, np.cumsum(~words.covered(repeated)))
+                alone = np.flatnonzero(own[MIN_WORDS:] - own[:-MIN_WORDS] == MIN_WORDS)
+                alone = words.row[alone[words.row[alone] == words.row[alone + MIN_WORDS - 1]]]
+                shared = np.isin(runs, repeated)
+                yield _parts(group["group"], np.unique(runs[shared]), False)
+                wanted = shared & np.isin(row, alone)
+                runs, row = runs[wanted], row[wanted]
+            order = np.lexsort((row, runs))
+            runs, row = runs[order], row[order]
+            runs = runs[np.append(True, (runs[1:] != runs[:-1]) | (row[1:] != row[:-1]))[: len(runs)]]
+            yield _parts(group["group"], runs[np.append(np.ones(MIN_PAGES, bool), runs[MIN_PAGES:] != runs[:-MIN_PAGES])[: len(runs)]], True)
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """Per group, those of its runs that stand on ``MIN_PAGES`` pages that count."""
+    runs, times = np.unique(_hashes(table.filter(table["counted"])["runs"].to_pylist()), return_counts=True)
+    runs = runs[times >= MIN_PAGES]
+    here = [np.intersect1d(_hashes([x]), runs).tobytes() for x in table["runs"].to_pylist()]
+    return pa.table({"group": table["group"], "runs": pa.array(here, pa.binary())}).filter(pa.array([len(x) > 0 for x in here], pa.bool_()))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k, group in enumerate(batch.select(["pages", "repeated"]).to_pylist()):
+            pages, texts = group["pages"], []
+            words = _Words(pages) if group["repeated"] else None
+            gone = words.boilerplate(_hashes(group["repeated"])) if words else np.zeros(0, bool)
+            edges = np.searchsorted(words.row, np.arange(len(pages) + 1)) if words else np.zeros(len(pages) + 1, int)
+            for page, a, b in zip(pages, edges, edges[1:]):
+                blocks = page["blocks"]
+                if gone[a:b].any():
+                    keep = iter((~gone[a:b]).tolist())
+                    blocks = [" ".join([word for word in block.split(" ") if next(keep)]) for block in blocks]
+                article = [block for block, inside in zip(blocks, page["inside"]) if inside and block]
+                blocks = [block for block in blocks if block]
+                texts.append("\n".join(article if 2 * sum(map(len, article)) >= sum(map(len, blocks)) else blocks))
+            rows = batch.column("pages")[k].values
+            yield pa.RecordBatch.from_arrays([rows.field("page_id"), rows.field("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for each row of ``pages(page_id, url, html)``.
 
     Blocks stand in page order with a line feed between them; character references are decoded and white space inside
-    a block is one space. Without text, or with a null html, ``text`` is empty. Repeated rows give equal rows. Pages with a null or
+    a block is one space. Without text, or with a null html, ``text`` is empty. Pages with a null or
     unreadable url belong to no host and are compared with none. Other columns are left out.
     """
-    parsed = pages.select("page_id", "url", "html").mapInArrow(
-        _parse, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string, others array<struct<block: string, run: bigint, blocks: bigint>>")
-    parsed = written(parsed.withColumn("_row", F.monotonically_increasing_id()), "parsed-pages")
-    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    other = parsed.where("text is null").select("_row", "page_id", host.alias("host"), F.posexplode("others").alias("place", "x")).select("*", "x.*")
-    # Equal suffixes are neighbours in the sorted array. All that counts is on how many pages they stand, so neighbours are
-    # summed up where they lie before they meet: a block on every page of a large host is no burden.
-    pages_of = other.where("blocks > 0 and host is not null").select("host", "run", "page_id").distinct()
-    repeated = pages_of.groupBy("host", "run").count().where(F.col("count") >= MIN_PAGES).select("host", "run")
-    covered = (other.where("blocks > 0").join(repeated, ["host", "run"], "left_semi")
-               .select("_row", F.explode(F.sequence("place", F.col("place") + F.col("blocks").cast("int") - 1)).alias("place")).distinct())
-    unique = other.join(covered, ["_row", "place"], "left_anti").groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("place", "block"))).alias("kept"))
-    rest = parsed.where("text is null").select("_row", "page_id", "url").join(unique, "_row", "left")
-    return (parsed.where("text is not null").select("page_id", "url", "text")
-            .union(rest.select("page_id", "url", F.coalesce(F.array_join("kept.block", "\n"), F.lit("")))))
+    page_id = dict(pages.dtypes)["page_id"]
+    host = F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host")
+    parsed = pages.select("page_id", "url", host, "html").mapInArrow(
+        _parse, f"pages array<struct<page_id: {page_id}, url: string, host: string, blocks: array<string>, inside: array<boolean>>>")
+    groups = written(parsed.withColumn("group", F.monotonically_increasing_id()), "parsed-pages")
+
+    def repeated(groups: DataFrame, name: str) -> DataFrame:
+        runs = groups.mapInArrow(_dealt, "part int, group long, counted boolean, runs binary").groupBy("part").applyInArrow(_repeated, "group long, runs binary")
+        return written(runs.groupBy("group").agg(F.collect_list("runs").alias("repeated")), name)
+
+    shared = repeated(groups, "shared-runs")
+    boilerplate = repeated(groups.join(shared, "group"), "boilerplate")
+    return groups.join(boilerplate, "group", "left").select("pages", "repeated").mapInArrow(_extract, f"page_id {page_id}, url string, text string")
 
 
 def page_texts(spark, sf_dir: str) -> DataFrame:
