@@ -99,6 +99,12 @@ def test_recurring_lines_go_and_copies_stay_whole(spark):
         assert got[i].text == text
 
 
+def test_alike_lines_of_one_document_stay(spark):
+    rows = [(1, "\n".join(f"The price of {w} rose by two percent" for w in WORDS[:12]) + "\n" + prose(1, 300))]
+    rows += [(2 + i, prose(i + 2, 50)) for i in range(12)]
+    assert {r.doc_id: r.text for r in lines.without_recurring_lines(table(spark, rows)).collect()} == dict(rows)
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = [t or "" for _, t in ODD] + ["a b c d e a b c d e x", "# a\n# a\n\n \nb", "x" * 20, prose(3, 50) + "\n" + prose(3, 50)]
     got = quality.text_counts(next(quality.blocks(pa.array(texts), 1 << 30)))

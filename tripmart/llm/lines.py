@@ -41,24 +41,28 @@ def _exploded(lines: DataFrame, array: Column, *keep: str) -> DataFrame:
             .where("line <> ''").withColumn("leaf", _leaf(F.col("line"))))
 
 
+def _grouped(lines: DataFrame) -> DataFrame:
+    """``leaf, line, main`` (hashes) for ``lines(leaf, line, docs)``: the line that each belongs to."""
+    main = lines.groupBy("leaf").agg(F.max_by("line", F.struct("docs", "line")).alias("main"))
+    alike = F.aggregate(F.zip_with(F.split("line", " "), F.split("main", " "), lambda a, b: (a == b).cast("int")),
+                        F.lit(0), lambda n, x: n + x)
+    joined = F.when(alike >= SIMILARITY * _tokens(F.col("line")), F.col("main")).otherwise(F.col("line"))
+    return lines.join(main, "leaf").select("leaf", F.xxhash64("line").alias("line"), F.xxhash64(joined).alias("main"))
+
+
 def recurring_templates(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
-    """The masked lines (as ``leaf`` and ``template``, a hash) that ``min_docs`` documents or more share.
+    """The masked lines (as ``leaf`` and ``template``, a hash) whose template ``min_docs`` different documents or more hold.
 
-    Each document counts a line once. Counting goes from coarse to fine: only lines of leaves that
-    enough documents reach are looked at whole.
+    Counting goes from coarse to fine: only lines of leaves that enough documents reach are looked at whole.
     """
-    distinct = docs.select(F.array_distinct(F.split(_masked(F.col(text)), "\n")).alias("lines"))
-    lines = _exploded(distinct, F.col("lines"))
+    texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
+    lines = _exploded(texts.select("doc", F.array_distinct(F.split(_masked(F.col("text")), "\n")).alias("lines")), F.col("lines"), "doc")
     leaves = written(lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
-    templates = written(lines.join(leaves, "leaf").groupBy("leaf", "line").agg(F.count("*").alias("docs")), "templates")
-    main = templates.groupBy("leaf").agg(F.max_by("line", F.struct("docs", "line")).alias("main"))
-    alike = F.aggregate(F.zip_with(F.split("line", " "), F.split("main", " "), lambda a, b: (a == b).cast("int")),
-                        F.lit(0), lambda n, x: n + x)
-    grouped = templates.join(main, "leaf").withColumn("joins", alike >= SIMILARITY * _tokens(F.col("line")))
-    joined = grouped.where("joins").groupBy("leaf").agg(F.sum("docs").alias("together"))
-    return (grouped.join(joined, "leaf", "left")
-            .where(F.when(F.col("joins"), F.col("together")).otherwise(F.col("docs")) >= min_docs)
-            .select("leaf", F.xxhash64("line").alias("template")))
+    held = written(lines.join(leaves, "leaf").select("doc", "leaf", "line"), "lines")
+    grouped = written(_grouped(held.groupBy("leaf", "line").agg(F.count("*").alias("docs"))), "templates")
+    members = held.select("doc", "leaf", F.xxhash64("line").alias("line")).join(grouped, ["leaf", "line"]).select("doc", "leaf", "main").distinct()
+    recurring = members.groupBy("leaf", "main").count().where(F.col("count") >= min_docs).select("leaf", "main")
+    return grouped.join(recurring, ["leaf", "main"], "left_semi").select("leaf", F.col("line").alias("template"))
 
 
 def without_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
