@@ -99,6 +99,12 @@ def test_recurring_lines_go_and_copies_stay_whole(spark):
         assert got[i].text == text
 
 
+def test_short_documents_lose_their_notice(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    rows = [(i, f"{prose(i, 9)}\n{notice}") for i in range(12)]
+    assert {r.doc_id: r.text for r in lines.without_recurring_lines(table(spark, rows)).collect()} == {i: prose(i, 9) for i in range(12)}
+
+
 def test_alike_lines_of_one_document_stay(spark):
     rows = [(1, "\n".join(f"The price of {w} rose by two percent" for w in WORDS[:12]) + "\n" + prose(1, 300))]
     rows += [(2 + i, prose(i + 2, 50)) for i in range(12)]

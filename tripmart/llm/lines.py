@@ -3,7 +3,8 @@
 Lines are parsed by a tree of fixed depth: first by their number of tokens, then by their leading
 tokens, with every token that holds a digit taken as a variable field. In a leaf, lines that agree
 with its most frequent line in most places belong to one template; the places where they differ
-are variable fields too. A template found in many documents is boilerplate.
+are variable fields too. A template found in many documents is boilerplate, where near-duplicates count as one document:
+the lines of a much copied text are no boilerplate.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.storage import written
 
 #: Documents that must hold a template before its lines go.
@@ -19,8 +21,6 @@ MIN_DOCS = 10
 DEPTH = 3
 #: Share of equal tokens from which a line belongs to its leaf's main template.
 SIMILARITY = 0.7
-#: A document with more of its text than this in recurring lines copies another one.
-COPIED_SHARE = 0.3
 
 
 def _masked(text: Column) -> Column:
@@ -53,7 +53,8 @@ def _grouped(lines: DataFrame) -> DataFrame:
 def recurring_templates(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """The masked lines (as ``leaf`` and ``template``, a hash) whose template ``min_docs`` different documents or more hold.
 
-    Counting goes from coarse to fine: only lines of leaves that enough documents reach are looked at whole.
+    Near-duplicates count as one document. Counting goes from coarse to fine: only lines of leaves that enough documents
+    reach are looked at whole, and only documents with lines of templates that enough others hold are compared.
     """
     texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
     lines = _exploded(texts.select("doc", F.array_distinct(F.split(_masked(F.col("text")), "\n")).alias("lines")), F.col("lines"), "doc")
@@ -61,17 +62,18 @@ def recurring_templates(docs: DataFrame, text: str = "text", min_docs: int = MIN
     held = written(lines.join(leaves, "leaf").select("doc", "leaf", "line"), "lines")
     grouped = written(_grouped(held.groupBy("leaf", "line").agg(F.count("*").alias("docs"))), "templates")
     members = held.select("doc", "leaf", F.xxhash64("line").alias("line")).join(grouped, ["leaf", "line"]).select("doc", "leaf", "main").distinct()
-    recurring = members.groupBy("leaf", "main").count().where(F.col("count") >= min_docs).select("leaf", "main")
+    enough = lambda members: members.groupBy("leaf", "main").count().where(F.col("count") >= min_docs).select("leaf", "main")
+    members = written(members.join(enough(members), ["leaf", "main"], "left_semi"), "members")
+    alike = written(texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).withColumnRenamed("doc", "doc_id"), "holders")
+    copies = near_duplicates(alike).select(F.col("doc_id").alias("doc"), "component_id")
+    recurring = enough(members.join(copies, "doc").select("leaf", "main", "component_id").distinct())
     return grouped.join(recurring, ["leaf", "main"], "left_semi").select("leaf", F.col("line").alias("template"))
 
 
 def without_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_dropped_lines`` added.
 
-    Other lines stay as they are, in order. Blank lines are never dropped. A document that consists
-    largely of recurring lines (more than ``COPIED_SHARE`` of its characters) is a copy of others, not
-    a frame of boilerplate around its own text: it stays whole, for near-duplicate removal to judge.
-    A null text stays null. Repeated rows, null ids and further columns pass through unchanged.
+    Other lines stay as they are, in order. Blank lines are never dropped. A null text stays null. Repeated rows, null ids and further columns pass through unchanged.
     """
     templates = written(recurring_templates(docs, text, min_docs), "recurring")
     # Rows are matched by their content, since ids may be missing or repeated.
@@ -82,16 +84,12 @@ def without_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int =
     # Equal texts give equal places: a set, so that a text's many copies add nothing.
     places = (lines.join(templates, ["leaf", "template"], "left_semi").groupBy("_key", "_check")
               .agg(F.collect_set("_place").alias("_places")))
-    drop = lambda line, at: F.array_contains("_places", at)
-    parts = F.split(text, "\n")
-    size = F.aggregate(F.filter(parts, drop), F.lit(0), lambda n, x: n + F.length(x))
-    joined = (docs.select("*", *key).join(places, ["_key", "_check"], "left")
-              .withColumn("_drops", F.col("_places").isNotNull())
-              .withColumn("_drops", F.when(F.col("_drops"), size <= COPIED_SHARE * F.length(text)).otherwise(False)))
-    kept = F.array_join(F.filter(parts, lambda line, at: ~F.array_contains("_places", at)), "\n")
-    columns = [F.when(F.col("_drops"), kept).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_places", at)), "\n")
+    drops = F.col("_places").isNotNull()
+    columns = [F.when(drops, kept).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`")
                for c in docs.columns if c != "n_dropped_lines"]
-    return joined.select(*columns, F.when(F.col("_drops"), F.size("_places")).otherwise(0).cast("long").alias("n_dropped_lines"))
+    return (docs.select("*", *key).join(places, ["_key", "_check"], "left")
+            .select(*columns, F.when(drops, F.size("_places")).otherwise(0).cast("long").alias("n_dropped_lines")))
 
 
 def line_dedup(spark, sf_dir: str) -> DataFrame:
