@@ -105,6 +105,12 @@ def test_short_documents_lose_their_notice(spark):
     assert {r.doc_id: r.text for r in lines.without_recurring_lines(table(spark, rows)).collect()} == {i: prose(i, 9) for i in range(12)}
 
 
+def test_a_leaf_has_several_templates(spark):
+    notices = ["This page was printed from the city archive"] * 15 + [f"This page was translated by {w} for readers" for w in WORDS[:12]]
+    rows = [(i, f"{prose(i, 60)}\n{notice}") for i, notice in enumerate(notices)]
+    assert {r.doc_id: r.text for r in lines.without_recurring_lines(table(spark, rows)).collect()} == {i: prose(i, 60) for i, _ in rows}
+
+
 def test_alike_lines_of_one_document_stay(spark):
     rows = [(1, "\n".join(f"The price of {w} rose by two percent" for w in WORDS[:12]) + "\n" + prose(1, 300))]
     rows += [(2 + i, prose(i + 2, 50)) for i in range(12)]

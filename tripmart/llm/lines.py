@@ -2,13 +2,16 @@
 
 Lines are parsed by a tree of fixed depth: first by their number of tokens, then by their leading
 tokens, with every token that holds a digit taken as a variable field. In a leaf, lines that agree
-with its most frequent line in most places belong to one template; the places where they differ
-are variable fields too. A template found in many documents is boilerplate, where near-duplicates count as one document:
+with its most frequent line in most places belong to one template, those that agree with the most frequent
+of the others to the next, and so on; the places where they differ are variable fields too. A template found in many documents is boilerplate, where near-duplicates count as one document:
 the lines of a much copied text are no boilerplate.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from tripmart.llm.storage import written
 MIN_DOCS = 10
 #: Leading tokens that lead to a leaf of the tree.
 DEPTH = 3
-#: Share of equal tokens from which a line belongs to its leaf's main template.
+#: Share of equal tokens from which a line belongs to a template of its leaf.
 SIMILARITY = 0.7
 
 
@@ -41,13 +44,25 @@ def _exploded(lines: DataFrame, array: Column, *keep: str) -> DataFrame:
             .where("line <> ''").withColumn("leaf", _leaf(F.col("line"))))
 
 
-def _grouped(lines: DataFrame) -> DataFrame:
-    """``leaf, line, main`` (hashes) for ``lines(leaf, line, docs)``: the line that each belongs to."""
-    main = lines.groupBy("leaf").agg(F.max_by("line", F.struct("docs", "line")).alias("main"))
-    alike = F.aggregate(F.zip_with(F.split("line", " "), F.split("main", " "), lambda a, b: (a == b).cast("int")),
-                        F.lit(0), lambda n, x: n + x)
-    joined = F.when(alike >= SIMILARITY * _tokens(F.col("line")), F.col("main")).otherwise(F.col("line"))
-    return lines.join(main, "leaf").select("leaf", F.xxhash64("line").alias("line"), F.xxhash64(joined).alias("main"))
+def _templates(min_docs: int):
+    """Groups the lines of a leaf, most frequent first, until no line left can gather ``min_docs`` documents."""
+    def group(leaf: pa.Table) -> pa.Table:
+        leaf = leaf.sort_by([("docs", "descending"), ("line", "ascending")])
+        docs, hashes = leaf["docs"].to_numpy(), leaf["hash"].to_numpy()
+        tokens = pc.list_flatten(pc.split_pattern(leaf["line"], " ")).combine_chunks().dictionary_encode().indices.to_numpy().reshape(len(docs), -1)
+        width = tokens.shape[1]
+        # A template of so many documents has at most so many that agree in one place.
+        reach = sum(np.minimum(np.bincount(place, docs)[place], min_docs) for place in tokens.T)
+        main, left = hashes.copy(), np.ones(len(docs), bool)
+        for k in np.flatnonzero(reach + 1 > SIMILARITY * width * min_docs):
+            if left[k]:
+                rest = np.flatnonzero(left)
+                alike = rest[(tokens[rest] == tokens[k]).sum(1) >= SIMILARITY * width]
+                if docs[alike].sum() >= min_docs:
+                    main[alike], left[alike] = hashes[k], False
+        return pa.table({"leaf": leaf["leaf"], "line": hashes, "main": main}).filter(pa.array(~left))
+
+    return group
 
 
 def recurring_templates(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
@@ -60,7 +75,8 @@ def recurring_templates(docs: DataFrame, text: str = "text", min_docs: int = MIN
     lines = _exploded(texts.select("doc", F.array_distinct(F.split(_masked(F.col("text")), "\n")).alias("lines")), F.col("lines"), "doc")
     leaves = written(lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
     held = written(lines.join(leaves, "leaf").select("doc", "leaf", "line"), "lines")
-    grouped = written(_grouped(held.groupBy("leaf", "line").agg(F.count("*").alias("docs"))), "templates")
+    grouped = written(held.groupBy("leaf", "line").agg(F.count("*").alias("docs")).withColumn("hash", F.xxhash64("line"))
+                      .groupBy("leaf").applyInArrow(_templates(min_docs), "leaf long, line long, main long"), "templates")
     members = held.select("doc", "leaf", F.xxhash64("line").alias("line")).join(grouped, ["leaf", "line"]).select("doc", "leaf", "main").distinct()
     enough = lambda members: members.groupBy("leaf", "main").count().where(F.col("count") >= min_docs).select("leaf", "main")
     members = written(members.join(enough(members), ["leaf", "main"], "left_semi"), "members")
