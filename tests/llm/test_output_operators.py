@@ -98,8 +98,7 @@ def test_shards_are_even_and_gapless(spark, hot):
 def test_ids_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    for text in ODD:
+    for text in [*ODD, "<|endoftext|> a", "a  <|endoftext|><|endoftext|>b"]:
         assert np.frombuffer(text_ids(path).encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -35,14 +35,16 @@ class TextIds(dict):
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            file = json.load(f)
+        vocabulary, added = file["model"]["vocab"], {token["content"]: token["id"] for token in file.get("added_tokens") or []}
         of = _bytes_by_character()
-        ranks = {bytes(of[c] for c in token): i for token, i in vocabulary.items() if all(c in of for c in token)}
-        # Special tokens are spelled in plain characters too; inside a text they are ordinary text.
-        ranks = {k: i for k, i in ranks.items() if not (k.startswith(b"<|") and k.endswith(b"|>"))}
+        ranks = {bytes(of[c] for c in token): i for token, i in vocabulary.items() if token not in added and all(c in of for c in token)}
         encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.encode_ordinary = encoding.encode_ordinary
         self.split = re.compile(WORD).findall
+        # Added tokens have their own ids wherever they stand in a text.
+        self.added = {token: pack("<I", i) for token, i in added.items()}
+        self.parts = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})").split if added else lambda text: [text]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -53,7 +55,8 @@ class TextIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+        plain = lambda part: b"".join(map(self.__getitem__, self.split(part)))
+        return b"".join(self.added[part] if k % 2 else plain(part) for k, part in enumerate(self.parts(text)))
 
 
 @lru_cache(maxsize=1)
