@@ -143,18 +143,24 @@ def test_file_period_and_lineage_tag(spark):
                                 ("yellow_tripdata_2019-12_012.csv.gz",)], "source_file string")
     rows = df.select(C.file_period("source_file"), C.file_period_code("source_file"),
                      C.lineage_tag("green", "source_file"), C.file_period_start("source_file"),
-                     C.feed_file_name("source_file")).collect()
+                     C.file_name("source_file")).collect()
     assert tuple(rows[0]) == ("2020-03", 202003, "green_3data", dt.datetime(2020, 3, 1),
                               "green_tripdata_2020-03_000.csv.gz")
     assert tuple(rows[1])[:3] == ("2019-12", 201912, "green_12data")
 
 
-def test_file_name_found_in_paths(spark):
-    df = spark.createDataFrame(
-        [("s3://bucket/landing/yellow_tripdata_2020-06_001.csv.gz",),
-         ("file:/x/wave=0/source_file=fhv_tripdata_2019-11_000.csv.gz/part-0.csv.gz",)], "p string")
-    assert [r[0] for r in df.select(C.feed_file_name("p")).collect()] == [
-        "yellow_tripdata_2020-06_001.csv.gz", "fhv_tripdata_2019-11_000.csv.gz"]
+def test_file_name_is_the_end_of_any_path(spark):
+    df = spark.createDataFrame([("s3://bucket/landing/yellow_tripdata_2020-06_001.csv.gz",), ("file:/x/green-jan.csv",), ("a b.csv",)], "p string")
+    assert [r[0] for r in df.select(C.file_name("p")).collect()] == ["yellow_tripdata_2020-06_001.csv.gz", "green-jan.csv", "a b.csv"]
+
+
+def test_landing_time_is_in_utc_in_every_session(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        (r,) = spark.sql("SELECT timestamp_millis(1583064000123) AS t").select(C.utc_wall_clock("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r[0] == dt.datetime(2020, 3, 1, 12, 0, 0, 123000)
 
 
 def test_expressions_stay_jvm_side(spark):

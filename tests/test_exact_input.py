@@ -25,7 +25,7 @@ NOTE = 'say "hi", C:\\dir\\ and\nmore'
 def test_quotes_backslashes_and_line_breaks_survive_each_reader(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     land(folder, JAN, [yellow(JAN, store_and_fwd_flag=NOTE)], T0)
-    assert feeds.read_feed_csv(spark, folder).first().store_and_fwd_flag == NOTE
+    assert feeds.read_feed_csv(spark, folder, YELLOW).first().store_and_fwd_flag == NOTE
     wh = Warehouse.for_run(spark, "notes")
     assert ingest_new_files(spark, folder, "yellow", wh).first().store_and_fwd_flag == NOTE
 

@@ -105,7 +105,7 @@ def test_read_feed_csv_binds_each_file_by_its_header(spark):
                  ["pickup_datetime", "dispatching_base_num", "DOlocationID", "PUlocationID",
                   "dropOff_datetime", "Affiliated_base_number"],
                  [["2019-02-01 10:00:00", "B2", "41", "7", "2019-02-01 10:30:00", "B8"]])
-    feed = feeds.read_feed_csv(spark, d)
+    feed = feeds.read_feed_csv(spark, d, FHV)
     got = sorted((r.source_file, r.dispatching_base_num, r.PUlocationID, r.SR_Flag)
                  for r in feed.collect())
     assert got == [("fhv_tripdata_2019-01_000.csv.gz", "B1", "7", None),
@@ -129,8 +129,8 @@ def test_load_csv_by_header_is_strict(spark):
     e = scratch()
     with open(os.path.join(e, "three.csv"), "w") as f:
         f.write("x,zz\n1,2\n")
-    with pytest.raises(ValueError, match="zz"):
-        feeds.load_csv_by_header(spark, e, schema)
+    with pytest.raises(Exception, match="zz"):
+        feeds.load_csv_by_header(spark, e, schema).collect()
 
 
 def test_seed_keeps_literal_na(spark):

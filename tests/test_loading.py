@@ -147,9 +147,29 @@ def test_merge_reads_only_the_months_of_the_load(spark, warehouse):
     odd = [yellow(JAN, pickup=None), yellow(JAN, pickup=None, dropoff=None), yellow(JAN, vendor="2020-07-01 ")]
     loading.merge_new_rows(warehouse, "yellow", conformed([month(1), month(2), month(3), *odd]))
     load = with_raw_partition(conformed([month(2), month(2, fare="9"), *odd]))
-    held = loading.held_rows(warehouse, "yellow", load)
+    held = loading.held_rows(warehouse, "yellow", ["2020-02", "2020-01", "2020-07", "none"])
     assert {r.trip_month for r in held.collect()} == {"2020-01", "2020-02", "2020-07", "none"}
     plan = held._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [trip_month" in plan
     raw = loading.merge_new_rows(warehouse, "yellow", load)
     assert raw.count() == 7
+
+
+def test_merge_does_not_shuffle_the_stored_side(spark, warehouse):
+    rows = loading.conform_to_raw(cleaned(spark, [yellow(JAN, fare=str(k)) for k in range(50)]), "yellow")
+    loading.merge_new_rows(warehouse, "yellow", rows)
+    load = loading.conform_to_raw(cleaned(spark, [yellow(JAN, fare=str(k)) for k in (3, 70, 70)]), "yellow")
+    fresh = loading.fresh_rows(warehouse, "yellow", load)
+    assert [r.fare_amount for r in fresh.collect()] == [70.0, 70.0]
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+    semi, anti = plan.index("LeftSemi"), plan.index("LeftAnti")
+    assert anti < semi and "rightHint=(strategy=broadcast)" in plan  # the stored keys meet the load's first
+
+
+def test_large_loads_shuffle_both_sides(spark):
+    batch, target = (spark.createDataFrame([(x,) for x in text], "unique_row_id string") for text in ("aabc", "bxyz"))
+    from tripmart.operators.joins import new_rows
+    for size in (None, 4, 10**12):
+        fresh = new_rows(batch, target, batch_rows=size)
+        assert sorted(r[0] for r in fresh.collect()) == ["a", "a", "c"]
+        assert ("LeftSemi" in fresh._jdf.queryExecution().optimizedPlan().toString()) == (size == 4)

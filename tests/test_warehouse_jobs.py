@@ -71,14 +71,14 @@ def test_drop_is_read_by_each_files_own_header(spark):
 
     land(GJAN, GREEN.headers[::-1] + ["airport_fee"], "\r\n")
     land(GFEB, [h for h in GREEN.headers if h != "ehail_fee"], "\n")
-    got = {r.source_file: r.asDict() for r in feeds.read_feed_csv(spark, folder, "UTF-8", GREEN).collect()}
+    got = {r.source_file: r.asDict() for r in feeds.read_feed_csv(spark, folder, GREEN, "UTF-8").collect()}
     for name, row in got.items():
         assert list(row) == ["source_file", "landed_at", *GREEN.headers]
         empty = {"trip_type"} | ({"ehail_fee"} if name == GFEB else set())
         assert all(row[h] == (None if h in empty else f"{h} é") for h in GREEN.headers)
     land("green_tripdata_2020-03_000.csv.gz", ["VendorID"], "\n")
-    with pytest.raises(ValueError, match="lacks required columns"):
-        feeds.read_feed_csv(spark, folder, "UTF-8", GREEN)
+    with pytest.raises(Exception, match="lacks required columns"):
+        feeds.read_feed_csv(spark, folder, GREEN, "UTF-8").collect()
 
 
 def test_cleaned_files_load_by_name_and_reject_unknown_columns(spark):
@@ -87,5 +87,5 @@ def test_cleaned_files_load_by_name_and_reject_unknown_columns(spark):
     feeds.write_clean_csv(rows, out)
     back = feeds.load_csv_by_header(spark, out, rows.drop("cleaned_name").schema, "cleaned_name")
     assert sorted(map(tuple, back.collect())) == [("green_2020_3", "a", 1.5), ("green_2020_4", None, None)]
-    with pytest.raises(ValueError, match="not in the table"):
-        feeds.load_csv_by_header(spark, out, rows.select("a").schema)
+    with pytest.raises(Exception, match="not in the table"):
+        feeds.load_csv_by_header(spark, out, rows.select("a").schema).collect()

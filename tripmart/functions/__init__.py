@@ -4,7 +4,7 @@ from tripmart.functions.columns import (
     coerce_number,
     double_text,
     exact_number,
-    feed_file_name,
+    file_name,
     file_period,
     file_period_code,
     file_period_month,
@@ -27,7 +27,7 @@ from tripmart.functions.columns import (
 
 __all__ = [
     "coerce_number",
-    "double_text", "exact_number", "feed_file_name", "file_period", "file_period_code", "file_period_month",
+    "double_text", "exact_number", "file_name", "file_period", "file_period_code", "file_period_month",
     "file_period_start", "finite", "lineage_tag", "month_start", "nullify_tokens", "parse_number",
     "parse_timestamp", "payment_label", "relabel_service_zone", "row_fingerprint", "safe_int",
     "strict_double", "surrogate_key", "timestamp_text", "wall_clock",

@@ -26,8 +26,7 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # Period of a feed file, from names like yellow_tripdata_2020-03_000.csv.gz.
 PERIOD_PATTERN = r"_tripdata_(\d{4})-(\d{2})"
-# A feed file name anywhere in a path.
-FEED_FILE_PATTERN = r"([A-Za-z0-9]+_tripdata_\d{4}-\d{2}(?:_\d+)?\.csv(?:\.gz)?)"
+
 
 
 def lit_sql(text: str) -> str:
@@ -251,6 +250,11 @@ def first_month(*names: str) -> Column:
     return F.nullif(F.regexp_extract(text, r"(\d{4}-\d\d)-\d\d ", 1), F.lit(""))
 
 
-def feed_file_name(name: str) -> Column:
-    """Feed file name found in a file path (``yellow_tripdata_2020-03_000.csv.gz``)."""
-    return _expr(f"regexp_extract({name_sql(name)}, {lit_sql(FEED_FILE_PATTERN)}, 1)")
+def file_name(name: str) -> Column:
+    """The last part of a path."""
+    return _expr(f"substring_index({name_sql(name)}, '/', -1)")
+
+
+def utc_wall_clock(name: str) -> Column:
+    """An instant as the zone-less time that clocks in UTC show, whatever the session's time zone."""
+    return _expr(f"timestampadd(MICROSECOND, unix_micros({name_sql(name)}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")

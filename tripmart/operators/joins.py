@@ -41,13 +41,22 @@ def join_zone_roles(trips: DataFrame, zones: DataFrame,
     return out
 
 
-def new_rows(batch: DataFrame, target: DataFrame, key: str = "unique_row_id") -> DataFrame:
+#: Bytes that one 64-bit key takes in a broadcast table.
+KEY_BYTES = 16
+
+
+def new_rows(batch: DataFrame, target: DataFrame, key: str = "unique_row_id", batch_rows: int | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is absent from ``target`` (repeats within the batch stay).
 
-    Only the key column of the target is read. It is joined as it is: an anti-join needs no
-    distinct keys, and without an aggregate in between Spark can split a skewed partition.
+    Only the key column of the target is read. If ``batch_rows``, the batch's size, is given and small enough, hashes
+    of the batch's keys are broadcast first: the target is then filtered where it lies, and only keys that the
+    batch has as well are shuffled. Otherwise both sides are shuffled.
     """
-    return batch.join(target.select(key), key, "left_anti")
+    held = target.select(key)
+    if batch_rows is not None and batch_rows * KEY_BYTES <= BROADCAST_MAX_BYTES:
+        asked = F.broadcast(batch.select(F.xxhash64(key).alias("_asked")).distinct())
+        held = held.join(asked, F.xxhash64(held[key]) == F.col("_asked"), "left_semi")
+    return batch.join(held, key, "left_anti")
 
 
 def conflict_pairs(records: DataFrame, keys: list[str], order: list[str],

@@ -182,12 +182,12 @@ def first_period_rows(conformed: DataFrame, key: str = "unique_row_id",
 
 
 def rank_files(files: DataFrame) -> DataFrame:
-    """Number files by first landing: ``(landed_at, source_file)`` ascending, from 1.
+    """Number files by landing, from 1: by ``landed_at``, then ``path`` if there is one, then ``source_file``.
 
     ``files`` holds one row per file name; that list is small, so one task ranks it.
     """
-    return files.select("source_file", "landed_at").withColumn(
-        "_file_rank", F.row_number().over(Window.orderBy("landed_at", "source_file")))
+    order = [c for c in ("landed_at", "path", "source_file") if c in files.columns]
+    return files.select(*order).withColumn("_file_rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def landing_order_rows(conformed: DataFrame, files: DataFrame, key: str = "unique_row_id",
@@ -206,28 +206,40 @@ def landing_order_rows(conformed: DataFrame, files: DataFrame, key: str = "uniqu
                          hot_rows).drop("_file_rank")
 
 
-def merge_new_rows(wh: Warehouse, service: str, rows: DataFrame,
-                   key: str = "unique_row_id") -> DataFrame:
-    """Insert-only merge: append the rows whose fingerprint the raw table lacks; return it.
+def fresh_rows(wh: Warehouse, service: str, rows: DataFrame, key: str = "unique_row_id", keep=()) -> DataFrame:
+    """The rows whose fingerprint the raw table lacks, with its two partition columns and those to ``keep``.
 
-    Never updates or deletes. Repeats inside ``rows`` are all appended. Of the raw table, the
-    merge reads only the key column, and only the merge months that ``rows`` touch: its work
-    follows the load, not the history. A table that does not exist yet holds no fingerprints, so
-    the first load appends every row without a join.
+    Repeats inside ``rows`` all stay. Of the raw table only the key column is read, and only the merge months that
+    ``rows`` touch: the work follows the load, not the history. A table that does not exist yet holds no
+    fingerprints.
     """
-    name = raw_table_name(service)
-    fresh = with_raw_partition(rows.select(*RAW_COLUMNS))
-    if wh.exists(name):
-        fresh = new_rows(fresh, held_rows(wh, service, fresh), key)
+    rows = with_raw_partition(rows.select(*RAW_COLUMNS, *keep))
+    if not wh.exists(raw_table_name(service)):
+        return rows
+    rows = wh.write(rows, f"{service}_offered")
+    months = dict(rows.groupBy(MERGE_PARTITION).count().collect())
+    return new_rows(rows, held_rows(wh, service, list(months)), key, sum(months.values()))
+
+
+def held_rows(wh: Warehouse, service: str, months: list[str]) -> DataFrame:
+    """The raw table's rows of some merge months: only these can share a fingerprint with a load of those months."""
+    return read_raw(wh, service).where(F.col(MERGE_PARTITION).isin(months))
+
+
+def append_rows(wh: Warehouse, service: str, fresh: DataFrame) -> DataFrame:
+    """Append rows that ``fresh_rows`` gave to the raw table; return it."""
     # One file per partition and task would be many small ones, so rows are first gathered by partition.
-    wh.write(fresh.hint("rebalance", *RAW_PARTITIONS), name, "append", RAW_PARTITIONS)
+    fresh = fresh.select(*RAW_COLUMNS, *RAW_PARTITIONS).hint("rebalance", *RAW_PARTITIONS)
+    wh.write(fresh, raw_table_name(service), "append", RAW_PARTITIONS)
     return read_raw(wh, service)
 
 
-def held_rows(wh: Warehouse, service: str, rows: DataFrame) -> DataFrame:
-    """The raw table's rows that may share a fingerprint with ``rows``: those of the same merge months."""
-    months = [r[0] for r in rows.select(MERGE_PARTITION).distinct().collect()]
-    return read_raw(wh, service).where(F.col(MERGE_PARTITION).isin(months))
+def merge_new_rows(wh: Warehouse, service: str, rows: DataFrame, key: str = "unique_row_id") -> DataFrame:
+    """Insert-only merge: append the rows whose fingerprint the raw table lacks; return it.
+
+    Never updates or deletes.
+    """
+    return append_rows(wh, service, fresh_rows(wh, service, rows, key))
 
 
 def load_batch(wh: Warehouse, service: str, cleaned: DataFrame, period: str) -> DataFrame:

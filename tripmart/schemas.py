@@ -160,11 +160,6 @@ def feed_spec(service: str) -> FeedSpec:
         raise ValueError(f"unknown service {service!r}; expected one of {sorted(SPECS)}") from None
 
 
-def text_schema(names) -> StructType:
-    """All-text schema, the declared read schema for delivered files."""
-    return StructType([StructField(n, StringType(), True) for n in names])
-
-
 def _struct(pairs) -> StructType:
     return StructType([StructField(n, t, True) for n, t in pairs])
 

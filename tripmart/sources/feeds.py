@@ -7,23 +7,17 @@ that shape, binding columns by each file's own header, so the same operators ser
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tripmart.functions.columns import feed_file_name, parse_timestamp, strict_double
+from tripmart.functions.columns import file_name, parse_timestamp, strict_double
 from tripmart.operators.joins import checked_broadcast
-from tripmart.schemas import SEED_SCHEMA, FeedSpec, text_schema
+from tripmart.schemas import SEED_SCHEMA, FeedSpec
+from tripmart.sources.csv_files import files_in, read_by_header
 
 FEED_ENCODING = "ISO-8859-1"
 
-# Headers read at once: each takes one request to the file system.
-HEADER_READERS = 32
-
 # Options under which every CSV cell is read as written: quotes inside quoted cells are doubled,
 # a backslash is an ordinary character, and a cell may hold line breaks.
 TEXT_CSV_OPTIONS = {
@@ -67,91 +61,22 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.join(checked_broadcast(firsts), ["source_file", "landed_at"], "left_semi")
 
 
-def _first_line(spark: SparkSession, path: str, encoding: str) -> str:
-    """Header line of a (possibly compressed) file, read through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(conf).open(p)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(p)
-    if codec is not None:
-        stream = codec.createInputStream(stream)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
-
-
-def _expand(spark: SparkSession, paths) -> list[str]:
-    """Data files under the given files or folders (hidden and marker files skipped)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if fs.getFileStatus(p).isDirectory():
-            it = fs.listFiles(p, True)
-            while it.hasNext():
-                f = it.next().getPath()
-                if not f.getName().startswith(("_", ".")):
-                    out.append(f.toString())
-        else:
-            out.append(p.toString())
-    return sorted(out)
-
-
-def header_layouts(spark: SparkSession, paths, encoding: str = FEED_ENCODING) -> dict:
-    """Files grouped by header: ``{(column, ...): [path, ...]}``. Reads one line per file."""
-    groups, files = defaultdict(list), _expand(spark, paths)
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        lines = list(pool.map(lambda path: _first_line(spark, path, encoding), files))
-    for path, line in zip(files, lines):
-        header = tuple(next(csv.reader([line]))) if line else ()
-        groups[header].append(path)
-    return dict(groups)
-
-
-def _declared(header, spec: FeedSpec | None, file: str) -> dict[str, str | None]:
-    """Output column to the header's column (None if absent): those of ``spec``, or all of the header."""
-    if spec is None:
-        return {h: h for h in header}
-    have = {h.lower(): h for h in header}
-    missing = [h for h in spec.headers if h.lower() not in have and h not in spec.optional]
-    if missing:
-        raise ValueError(f"{file} lacks required columns {missing}")
-    return {h: have.get(h.lower()) for h in spec.headers}
-
-
-def read_feed_csv(spark: SparkSession, paths, encoding: str = FEED_ENCODING,
-                  spec: FeedSpec | None = None) -> DataFrame:
-    """Read landed feed CSV files (gzip follows the suffix) into the feed-table shape.
-
-    Columns bind by each file's own header: files are grouped by header layout, each group is
-    read with a declared all-text schema that Spark validates against every file's header,
-    and the groups are unioned by name (a column a layout lacks is NULL).
-    ``source_file`` is the feed file name in the path, ``landed_at`` the file's modification
-    time. Given a ``spec``, the result has exactly its columns: a file that lacks a required one
-    fails the read, and undeclared ones are ignored.
+def feed_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Records read by header (see ``read_by_header``) in the feed-table shape."""
+    return records.where("not is_file").select(
+        file_name("path").alias("source_file"), F.col("modified_at").alias("landed_at"),
+        *[F.col(f"`{h}`") for h in spec.headers])
+
+
+def read_feed_csv(spark: SparkSession, paths, spec: FeedSpec, encoding: str = FEED_ENCODING) -> DataFrame:
+    """Read landed feed CSV files (compression follows the suffix) into the feed-table shape.
+
+    Columns bind by each file's own header, in any order and case: a missing optional column is NULL,
+    undeclared ones are ignored, and a file that lacks a required one or is broken fails the read.
+    ``source_file`` is the file's name, ``landed_at`` its modification time in UTC.
     """
-    parts = []
-    for header, files in header_layouts(spark, paths, encoding).items():
-        if not header:
-            continue
-        df = (spark.read.schema(text_schema(header)).options(**TEXT_CSV_OPTIONS)
-              .option("encoding", encoding).csv(files))
-        parts.append(df.select(
-            feed_file_name("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            *[F.col(f"`{h}`").alias(c) if h else F.lit(None).cast("string").alias(c)
-              for c, h in _declared(header, spec, files[0]).items()]))
-    if not parts:
-        raise ValueError(f"no feed files with a header under {paths!r}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    required = [h for h in spec.headers if h not in spec.optional]
+    return feed_records(read_by_header(files_in(spark, paths), spec.headers, required, encoding, strict=True), spec)
 
 
 def write_clean_csv(df: DataFrame, path: str, name_col: str = "cleaned_name") -> None:
@@ -183,44 +108,18 @@ def load_csv_by_header(spark: SparkSession, paths, schema: StructType,
     column type cannot hold fails the load, and a schema column a file lacks is NULL. ``name_col``
     adds the name of each file's data set, as ``write_clean_csv`` put it into the path.
     """
-    named = [] if name_col is None else [
-        F.regexp_extract("_metadata.file_path", f"/{name_col}=([^/]+)/", 1).alias(name_col)]
-    wanted = {f.name.lower(): f for f in schema.fields}
-    parts = []
-    for header, files in header_layouts(spark, paths, "UTF-8").items():
-        unknown = [h for h in header if h.lower() not in wanted]
-        if unknown:
-            raise ValueError(f"columns {unknown} of {files[0]} are not in the table")
-        df = spark.read.schema(text_schema(header)).options(**TEXT_CSV_OPTIONS).csv(files)
-        by_lower = {h.lower(): h for h in header}
-        cols = []
-        for f in schema.fields:
-            if f.name.lower() not in by_lower:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-                continue
-            src = by_lower[f.name.lower()]
-            c = F.col(f"`{src}`")
-            t = f.dataType.simpleString()
-            if t == "string":
-                v = c
-            elif t == "timestamp_ntz":
-                parsed = parse_timestamp(src)
-                v = F.when(c.isNotNull() & parsed.isNull(),
-                           F.raise_error(F.concat(F.lit(f"{f.name}: not a time: "), c))
-                           ).otherwise(parsed)
-            elif t == "double":
-                v = strict_double(src, f.name)
-            else:
-                v = c.cast(f.dataType)
-            cols.append(v.alias(f.name))
-        parts.append(df.select(*named, *cols))
-    if not parts:
-        names = [] if name_col is None else [StructField(name_col, StringType())]
-        return spark.createDataFrame([], StructType(names + schema.fields))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    records = read_by_header(files_in(spark, paths), schema.fieldNames(), known_only=True, strict=True).where("not is_file")
+    cols = [] if name_col is None else [F.regexp_extract("path", f"/{name_col}=([^/]+)/", 1).alias(name_col)]
+    for f in schema.fields:
+        c, kind = F.col(f"`{f.name}`"), f.dataType.simpleString()
+        if kind == "timestamp_ntz":
+            parsed = parse_timestamp(f.name)
+            failed = F.raise_error(F.concat(F.lit(f"{f.name}: not a time: "), c))
+            c = F.when(c.isNotNull() & parsed.isNull(), failed).otherwise(parsed)
+        elif kind == "double":
+            c = strict_double(f.name, f.name)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return records.select(*cols)
 
 
 def load_seed(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from tripmart.streaming.ingest import (
     LEDGER_SCHEMA,
     apply_batch,
-    feed_stream,
     ingest_new_files,
     ingested_files,
+    landed_files,
     ledger_name,
+    new_files,
 )
 
-__all__ = ["LEDGER_SCHEMA", "apply_batch", "feed_stream", "ingest_new_files", "ingested_files",
-           "ledger_name"]
+__all__ = ["LEDGER_SCHEMA", "apply_batch", "ingest_new_files", "ingested_files", "landed_files", "ledger_name",
+           "new_files"]
