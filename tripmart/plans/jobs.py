@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.columns import file_period, safe_int
 from tripmart.operators import checks, cleaning, loading, modelling, reports
+from tripmart.plans import refresh
 from tripmart.operators.joins import checked_broadcast, join_zone_roles
 from tripmart.schemas import BATCH_SCHEMA, MART_COLUMNS, RAW_COLUMNS, SPECS, feed_spec
 from tripmart.sources import feeds
@@ -576,3 +577,14 @@ def incremental_refresh(spark: SparkSession, landings: dict[str, str], wh: Wareh
     checked_build(wh, models)
     return models["mart"].select(*MART_COLUMNS)
 
+
+def refresh_changed_months(spark: SparkSession, landings: dict[str, str], wh: Warehouse, root: str,
+                           year: int = DEFAULT_YEAR, encoding: str = feeds.FEED_ENCODING) -> DataFrame:
+    """Ingest newly landed files, then rebuild only those months of fact and mart that they touch.
+
+    ``landings`` maps ``green`` and ``yellow`` to their landing folders; fact and mart stand in ``wh`` between runs.
+    Returns each month before and after (see ``refresh.month_changes``).
+    """
+    for service, landing in landings.items():
+        stream_ingest(spark, landing, service, wh, encoding)
+    return refresh.refresh_models(wh, modelling.dim_zones(seed(spark, root)), year)

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -121,6 +121,23 @@ class Warehouse:
         self._publish(name, ordered, partition_by)
         return self.read(name, ordered)
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str], touched: set[tuple[str, ...]]) -> None:
+        """Rewrite the ``touched`` partitions (values as text) with the rows of ``df``; all others keep their files.
+
+        ``df`` holds rows of touched partitions only. Where it has none for one of them, that partition is emptied.
+        """
+        written = Observation()
+        watched = df.observe(written, F.collect_set(F.array(*partition_by)).alias("partitions"))
+        (watched.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(name)))
+        for values in touched - {tuple(v) for v in written.get["partitions"]}:
+            folder = "/".join([self.path(name), *(f"{c}={v}" for c, v in zip(partition_by, values))])
+            if _exists(self.spark, folder):
+                rest = StructType([f for f in df.schema.fields if f.name not in partition_by])
+                self.spark.createDataFrame([], rest).write.mode("overwrite").parquet(folder)
+        self._publish(name, StructType([f for f in df.schema.fields if f.name not in partition_by]
+                                       + [df.schema[c] for c in partition_by]), partition_by)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format("parquet")
         if schema is not None:
