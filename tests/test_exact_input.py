@@ -68,6 +68,9 @@ def test_text_that_is_no_finite_number_fails_a_load(spark, text):
 def test_floor_and_time_are_taken_from_the_text_as_it_is(spark):
     df = spark.createDataFrame([("2.9999999999", "2020-01-05 08:00:00\n")], "n string, t string")
     assert tuple(df.select(safe_int("n"), parse_timestamp("t")).first()) == (2, None)
+    long = {"2.99999999999999999999": 2, "-2.00000000000000000001": -3, "-2.00000000000000000000": -2, " 0000000000000041.5 ": 41, "-0.00000000000000000001": -1}
+    numbers = spark.createDataFrame([(t,) for t in long], "n string").select("n", safe_int("n").alias("i"))
+    assert {r.n: r.i for r in numbers.collect()} == long
 
 
 def test_month_loads_share_a_warehouse_and_ignore_later_files(spark):

@@ -145,17 +145,27 @@ def row_fingerprint(*parts: str, sep: str = "") -> Column:
     return _expr(row_fingerprint_sql(list(parts), sep))
 
 
-def surrogate_key(*names: str) -> Column:
-    """MD5 of the columns' text joined by ``-``; a NULL part is written as a fixed token."""
+def surrogate_key_sql(*names: str) -> str:
     parts = ", ".join(f"coalesce(CAST({name_sql(n)} AS STRING), {lit_sql(SURROGATE_NULL)})"
                       for n in names)
-    return _expr(f"md5(concat_ws('-', {parts}))")
+    return f"md5(concat_ws('-', {parts}))"
+
+
+def surrogate_key(*names: str) -> Column:
+    """MD5 of the columns' text joined by ``-``; a NULL part is written as a fixed token."""
+    return _expr(surrogate_key_sql(*names))
 
 
-def safe_int_sql(c: str, what: str = "value") -> str:
+def safe_int_sql(c: str, what: str = "value", is_text: bool = True) -> str:
     num = f"TRY_CAST({c} AS DECIMAL(38,9))"
     # The double itself is floored: a cast to fewer decimals would round 2.9999999999 up first.
     floored = f"floor(coalesce(TRY_CAST({c} AS DOUBLE), 0))"
+    if is_text:
+        # Longer text may have more digits than a double holds, so there the part before the point is floored.
+        text = f"trim({c})"
+        below = f"CASE WHEN {text} RLIKE '^-.*[.].*[1-9]' THEN 1 ELSE 0 END"
+        floored = (f"CASE WHEN length({c}) > 15 AND {text} RLIKE '^[+-]?[0-9]+[.][0-9]+$' "
+                   f"THEN CAST(substring_index({text}, '.', 1) AS DOUBLE) - {below} ELSE {floored} END")
     msg = lit_sql(f"{what}: not an integer: ")
     return (f"CASE WHEN ({c} IS NOT NULL AND {num} IS NULL) "
             f"OR {floored} NOT BETWEEN -2147483648 AND 2147483647 "
@@ -168,9 +178,13 @@ def safe_int(name: str, what: str | None = None) -> Column:
     return _expr(safe_int_sql(name_sql(name), what or name))
 
 
+def exact_number_sql(c: str) -> str:
+    return f"CAST({c} AS DECIMAL(18,4))"
+
+
 def exact_number(name: str) -> Column:
     """Double to an exact ``decimal(18,4)``, rounding half away from zero; NULL stays NULL."""
-    return _expr(f"CAST({name_sql(name)} AS DECIMAL(18,4))")
+    return _expr(exact_number_sql(name_sql(name)))
 
 
 def wall_clock(name: str) -> Column:

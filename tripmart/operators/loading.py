@@ -172,13 +172,14 @@ def earliest_rows(rows: DataFrame, key: str, order: Column, wh: Warehouse | None
 
 def first_period_rows(conformed: DataFrame, key: str = "unique_row_id",
                       wh: Warehouse | None = None, name: str | None = None,
-                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Conformed rows of the earliest file period that carries each fingerprint.
+                      hot_rows: int = HOT_KEY_ROWS, latest: bool = False) -> DataFrame:
+    """Conformed rows of the earliest file period that carries each fingerprint, or of the ``latest``.
 
     All rows of that period are kept (repeats and other shards included), whatever their
-    pickup times; later periods' copies are dropped.
+    pickup times; other periods' copies are dropped.
     """
-    return earliest_rows(conformed, key, file_period_code("source_file"), wh, name, hot_rows)
+    period = file_period_code("source_file")
+    return earliest_rows(conformed, key, -period if latest else period, wh, name, hot_rows)
 
 
 def rank_files(files: DataFrame) -> DataFrame:

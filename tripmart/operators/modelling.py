@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import (
-    exact_number,
+    exact_number_sql,
     month_start,
     name_sql,
     payment_label_sql,
     relabel_service_zone,
     safe_int,
+    safe_int_sql,
     surrogate_key,
-    wall_clock,
+    surrogate_key_sql,
 )
 from tripmart.operators.joins import join_zone_roles
 from tripmart.schemas import (
@@ -126,27 +127,37 @@ def known_zones(zones: DataFrame) -> DataFrame:
     return zones.where(F.col("borough") != F.lit("Unknown"))
 
 
+def typed_columns_sql() -> list[str]:
+    """SQL of the staging columns over raw rows, but for the payment label: trip key, integer codes, exact money."""
+    integer = lambda source, name, is_text=True: f"{safe_int_sql(name_sql(source), source, is_text)} AS {name}"
+    exact = lambda name: f"{exact_number_sql(name_sql(name))} AS {name}"
+    return [
+        f"{surrogate_key_sql('vendorid', 'pickup_datetime')} AS tripid", "unique_row_id", "filename",
+        integer("vendorid", "vendorid"), integer("ratecodeid", "ratecodeid"),
+        integer("pickup_location_id", "pickup_locationid"), integer("dropoff_location_id", "dropoff_locationid"),
+        "pickup_datetime", "dropoff_datetime", "store_and_fwd_flag", integer("passenger_count", "passenger_count", False),
+        exact("trip_distance"), integer("trip_type", "trip_type"), *[exact(m) for m in MONEY],
+        integer("payment_type", "payment_type")]
+
+
+PAYMENT_DESCRIPTION = f"{payment_label_sql('payment_type')} AS payment_type_description"
+
+
 def typed_trips(raw: DataFrame) -> DataFrame:
     """The 24 staging columns from raw rows: trip key, integer codes, exact money, labels."""
-    typed = raw.select(
-        surrogate_key("vendorid", "pickup_datetime").alias("tripid"),
-        "unique_row_id",
-        "filename",
-        safe_int("vendorid").alias("vendorid"),
-        safe_int("ratecodeid").alias("ratecodeid"),
-        safe_int("pickup_location_id").alias("pickup_locationid"),
-        safe_int("dropoff_location_id").alias("dropoff_locationid"),
-        wall_clock("pickup_datetime").alias("pickup_datetime"),
-        wall_clock("dropoff_datetime").alias("dropoff_datetime"),
-        "store_and_fwd_flag",
-        safe_int("passenger_count").alias("passenger_count"),
-        exact_number("trip_distance").alias("trip_distance"),
-        safe_int("trip_type").alias("trip_type"),
-        *[exact_number(m).alias(m) for m in MONEY],
-        safe_int("payment_type").alias("payment_type"),
-    )
-    return typed.withColumn("payment_type_description",
-                            F.expr(payment_label_sql(name_sql("payment_type"))))
+    return raw.selectExpr(*typed_columns_sql()).selectExpr("*", PAYMENT_DESCRIPTION)
+
+
+def staging_view_sql(service: str, raw: str, year: int = 2020) -> str:
+    """``stg_green`` or ``stg_yellow`` as the text of a view over the raw table named ``raw``."""
+    if service == "green":
+        others = [c for c in RAW_COLUMNS if c not in ("vendorid", "pickup_datetime")]
+        rows = (f"SELECT vendorid, pickup_datetime, first.* FROM (SELECT vendorid, pickup_datetime, min(struct({', '.join(others)})) AS first "
+                f"FROM {raw} WHERE vendorid IS NOT NULL GROUP BY vendorid, pickup_datetime)")
+    else:
+        rows = (f"SELECT * FROM {raw} WHERE vendorid IS NOT NULL AND {RAW_PARTITION} = {year} "
+                f"AND pickup_datetime >= TIMESTAMP_NTZ '{year:04}-01-01 00:00:00' AND pickup_datetime < TIMESTAMP_NTZ '{year + 1:04}-01-01 00:00:00'")
+    return f"SELECT *, {PAYMENT_DESCRIPTION} FROM (SELECT {', '.join(typed_columns_sql())} FROM ({rows}))"
 
 
 def stg_green(raw: DataFrame, sample: int | None = None) -> DataFrame:

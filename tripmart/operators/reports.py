@@ -206,3 +206,75 @@ def summary_reports(summary: DataFrame) -> DataFrame:
                            for c, t in columns.items()])
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that counts the rows on each side, and those without an equal partner on the other.
+
+    Rows are equal if every column is, NULLs included; each pairs with one other at most. Columns: ``rows_before,
+    rows_after, rows_added, rows_removed``. Equal rows are added up before they are shuffled.
+    """
+    sides = [df.select(*before.columns, F.lit(b).alias("_before"), F.lit(a).alias("_after")) for df, b, a in ((before, 1, 0), (after, 0, 1))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*before.columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    more = lambda a, b: F.coalesce(F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))), F.lit(0))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return counts.agg(total("_before").alias("rows_before"), total("_after").alias("rows_after"),
+                      more("_after", "_before").alias("rows_added"), more("_before", "_after").alias("rows_removed"))
+
+
+def _at_share(counts: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Per group, the least value that a share of the group's rows doesn't exceed, one column for each of ``shares``.
+
+    ``counts`` holds each group's different values with their number of rows, ``n``. NULL values don't count.
+    """
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.where(F.col(value).isNotNull()).select(
+        *keys, value, F.sum("n").over(upto).alias("_upto"), F.sum("n").over(group).alias("_all"))
+    # Whole numbers, so that a share such as 0.9 is met exactly.
+    enough = {name: F.col("_upto") * 10 >= F.col("_all") * round(share * 10) for name, share in shares.items()}
+    return ranked.groupBy(*keys).agg(*[F.min(F.when(ok, F.col(value))).alias(name) for name, ok in enough.items()])
+
+
+def zone_travel_guide(fact: DataFrame) -> DataFrame:
+    """For each pair of zones, by direction: trips, the usual and the long duration in seconds, the usual price.
+
+    A trip whose dropoff isn't after its pickup, or that lacks a time, has no duration. The medians and the ninth
+    decile are values that occur. Trips are first counted by pair and value, so a busy pair is added up before it is
+    sorted.
+    """
+    keys = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
+    micros = lambda c: F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {c})")
+    taken = micros("dropoff_datetime") - micros("pickup_datetime")
+    trips = fact.select(*keys, F.when(taken > 0, F.floor(taken / 1_000_000).cast("long")).alias("seconds"), "total_amount")
+    by_time = trips.groupBy(*keys, "seconds").agg(F.count("*").alias("n"))
+    by_price = trips.groupBy(*keys, "total_amount").agg(F.count("*").alias("n"))
+    counts = by_time.groupBy(*keys).agg(F.sum("n").alias("trips"), F.coalesce(F.sum(F.when(F.col("seconds").isNotNull(), F.col("n"))), F.lit(0)).alias("timed_trips"))
+    out = counts
+    for part in (_at_share(by_time, keys, "seconds", {"median_seconds": 0.5, "p90_seconds": 0.9}), _at_share(by_price, keys, "total_amount", {"median_total": 0.5})):
+        part = part.select(*[F.col(k).alias(f"_{k}") for k in keys], *part.columns[len(keys):])
+        same = [out[k].eqNullSafe(part[f"_{k}"]) for k in keys]
+        out = out.join(part, same, "left").drop(*[f"_{k}" for k in keys])
+    return out
+
+
+def ride_market_share(trips: DataFrame) -> DataFrame:
+    """Trips of each service by pickup zone and month, and the for-hire share of them.
+
+    ``trips`` holds ``service`` (``yellow``, ``green`` or ``fhv``), the pickup's borough and zone, and its time.
+    """
+    count = lambda s: F.sum(F.when(F.col("service") == s, 1).otherwise(0)).cast("long").alias(f"{s}_trips")
+    return trips.groupBy("pickup_borough", "pickup_zone", month_start("pickup_datetime").alias("pickup_month")).agg(
+        count("yellow"), count("green"), count("fhv"), F.avg(F.when(F.col("service") == "fhv", 1.0).otherwise(0.0)).alias("fhv_share"))
+
+
+def mart_corrections(stored: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Rows of two revenue marts that only one has, or whose trips or any revenue sum differs; NULLs are equal."""
+    keys = ["revenue_zone", "revenue_month", "service_type"]
+    values = F.struct("total_monthly_trips", *[name for _, name in MART_SUMS])
+    shown = {"trips": "total_monthly_trips", "tips": "revenue_monthly_tip_amount", "revenue": "revenue_monthly_total_amount"}
+    sides = [mart.select(*keys, F.lit(side).alias("side"), values.alias("v")) for side, mart in (("stored", stored), ("corrected", corrected))]
+    of = lambda side: F.max(F.when(F.col("side") == side, F.col("v")))
+    both = sides[0].unionByName(sides[1]).groupBy(*keys).agg(of("stored").alias("stored"), of("corrected").alias("corrected"))
+    return both.where(~F.col("stored").eqNullSafe(F.col("corrected"))).select(
+        *keys, *[F.col(f"{side}.{source}").alias(f"{name}_{side}") for name, source in shown.items() for side in ("stored", "corrected")])

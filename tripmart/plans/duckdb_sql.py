@@ -424,6 +424,41 @@ TOP_PICKUP_ZONES_BY_REVENUE_SQL = _top("revenue")
 TOP_PICKUP_ZONES_BY_TRIPS_SQL = _top("trips")
 
 
+_PAIR = "pickup_borough, pickup_zone, dropoff_borough, dropoff_zone"
+_DURATION = "epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)"
+ZONE_TRAVEL_GUIDE_SQL = f"""SELECT {_PAIR}, count(*) AS trips, count(seconds) AS timed_trips,
+  quantile_disc(seconds, 0.5) AS median_seconds, quantile_disc(seconds, 0.9) AS p90_seconds,
+  quantile_disc(total_amount, 0.5) AS median_total
+FROM (SELECT *, CASE WHEN {_DURATION} > 0 THEN ({_DURATION}) // 1000000 END AS seconds FROM ({FACT_TRIPS_SQL}))
+GROUP BY {_PAIR}"""
+
+_KNOWN_ZONES = f"(SELECT * FROM ({DIM_ZONES_SQL}) WHERE borough <> 'Unknown')"
+_RIDES = f"""SELECT service_type AS service, pickup_borough, pickup_zone, pickup_datetime FROM ({FACT_TRIPS_SQL})
+UNION ALL SELECT 'fhv', pz.borough, pz.zone, t.pickup_datetime FROM ({RAW_FHV_SQL}) t
+JOIN {_KNOWN_ZONES} pz ON {_si("t.pickup_location_id")} = pz.locationid
+JOIN {_KNOWN_ZONES} dz ON {_si("t.dropoff_location_id")} = dz.locationid WHERE t.vendorid IS NOT NULL"""
+RIDE_MARKET_SHARE_SQL = f"""SELECT pickup_borough, pickup_zone, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS pickup_month,
+  count(*) FILTER (service = 'Yellow') AS yellow_trips, count(*) FILTER (service = 'Green') AS green_trips,
+  count(*) FILTER (service = 'fhv') AS fhv_trips, count(*) FILTER (service = 'fhv') / count(*) AS fhv_share
+FROM ({_RIDES}) WHERE year(pickup_datetime) = 2020 GROUP BY 1, 2, 3"""
+
+
+def _corrected(service: str) -> str:
+    return _raw_only(_earliest(conformed_sql(service), f"-CAST(replace({_period()}, '-', '') AS INTEGER)"))
+
+
+_CORRECTED_MART_SQL = mart_sql(fact_sql(stg_green_sql(_corrected("green")), stg_yellow_sql(_corrected("yellow"))))
+_COMPARED = ", ".join(["total_monthly_trips", *(name for _, name in MART_SUMS)])
+MISSED_CORRECTIONS_SQL = f"""SELECT coalesce(a.revenue_zone, b.revenue_zone) AS revenue_zone, coalesce(a.revenue_month, b.revenue_month) AS revenue_month,
+  coalesce(a.service_type, b.service_type) AS service_type, a.total_monthly_trips AS trips_stored, b.total_monthly_trips AS trips_corrected,
+  a.revenue_monthly_tip_amount AS tips_stored, b.revenue_monthly_tip_amount AS tips_corrected,
+  a.revenue_monthly_total_amount AS revenue_stored, b.revenue_monthly_total_amount AS revenue_corrected
+FROM (SELECT *, row({_COMPARED})::VARCHAR AS v FROM ({MONTHLY_ZONE_REVENUE_SQL})) a
+FULL JOIN (SELECT *, row({_COMPARED})::VARCHAR AS v FROM ({_CORRECTED_MART_SQL})) b
+  ON a.revenue_zone = b.revenue_zone AND a.service_type = b.service_type AND a.revenue_month IS NOT DISTINCT FROM b.revenue_month
+WHERE a.v IS DISTINCT FROM b.v"""
+
+
 def queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -472,4 +507,7 @@ def queries() -> dict[str, str]:
         "top_pickup_zones_by_revenue": TOP_PICKUP_ZONES_BY_REVENUE_SQL,
         "top_pickup_zones_by_trips": TOP_PICKUP_ZONES_BY_TRIPS_SQL,
         "dashboard_refresh": KPI_SUMMARY_SQL,
+        "zone_travel_guide": ZONE_TRAVEL_GUIDE_SQL,
+        "ride_market_share": RIDE_MARKET_SHARE_SQL,
+        "missed_corrections": MISSED_CORRECTIONS_SQL,
     }

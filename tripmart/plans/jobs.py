@@ -407,6 +407,40 @@ def nightly_full_build(spark: SparkSession, root: str, namespace: str = "dev",
     return models["mart"].select(*MART_COLUMNS)
 
 
+def publish_models(wh: Warehouse, zones: DataFrame, year: int = DEFAULT_YEAR) -> dict[str, DataFrame]:
+    """All models over the raw tables in ``wh``, each published in its namespace: two views, four tables."""
+    views = {name: wh.create_view(name, modelling.staging_view_sql(service, f"`{wh.namespace}`.`{raw_table_name(service)}`", year))
+             for service, name in STAGING_NAMES.items()}
+    models = {"seed_zones": wh.write(zones, "taxi_zone_lookup")}
+    models["dim_zones"] = wh.write(modelling.dim_zones(models["seed_zones"]), "dim_zones")
+    models |= views
+    models["fact_trips"] = wh.write(modelling.fact_trips(views["stg_green_trips"], views["stg_yellow_trips"], models["dim_zones"]), "fact_trips")
+    models["monthly_zone_revenue"] = wh.write(modelling.monthly_zone_revenue(models["fact_trips"]), "dm_monthly_zone_revenue")
+    return models
+
+
+def compare_dev_with_prod(spark: SparkSession, root: str, zones_csv: str, cutoff: str = "2021-01-01 00:00:00") -> DataFrame:
+    """How the models in ``dev``, built from all files, differ from those in ``prod``, built from files landed before ``cutoff``.
+
+    Both namespaces stand side by side in the session's catalog. ``zones_csv`` is the zone lookup as a CSV file. One row
+    for each model: its kind, the rows on each side, and how many would come and go.
+    """
+    base = Warehouse.for_run(spark, "compare_dev_with_prod")
+    before = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
+    builds = {}
+    for namespace, chosen in (("prod", before), ("dev", F.lit(True))):
+        wh = Warehouse(spark, base.root, namespace)
+        for service in MODELLED:
+            feed = feeds.first_deliveries(feeds.read_feed_table(spark, feed_path(root, service)).where(chosen))
+            loading.backfill(wh, service, cleaning.clean_feed(feed, feed_spec(service)))
+        builds[namespace] = publish_models(wh, feeds.load_seed(spark, zones_csv))
+    parts = [reports.row_differences(builds["prod"][name], builds["dev"][name]).select(
+        F.lit(name).alias("model"), F.lit("view" if name in STAGING_NAMES.values() else "table").alias("kind"),
+        F.col("rows_before").alias("prod_rows"), F.col("rows_after").alias("dev_rows"), "rows_added", "rows_removed")
+        for name in builds["dev"]]
+    return base.write(modelling.union_services(*parts), "model_differences")
+
+
 def checked_build(wh: Warehouse, models: dict[str, DataFrame],
                   fail_on_error: bool = False) -> DataFrame:
     """Run the data tests over a build's models, and keep the report and the build's status."""
@@ -554,6 +588,39 @@ def customer_behaviour(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_behaviour(_reporting_fact(spark, root, "customer_behaviour"))
 
 
+def zone_travel_guide(spark: SparkSession, root: str) -> DataFrame:
+    """For every pair of zones: how many trips connect them, how long they take and what they cost."""
+    return reports.zone_travel_guide(_reporting_fact(spark, root, "zone_travel_guide"))
+
+
+def ride_market_share(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Yellow, green and for-hire trips per pickup zone and month of one year."""
+    wh = Warehouse.for_run(spark, "ride_market_share")
+    fact = build_models(wh, spark, root, build_raw(wh, spark, root), year, with_mart=False)["fact"]
+    fhv = modelling.fact_fhv_trips(_backfill(wh, spark, root, "fhv"), modelling.dim_zones(seed(spark, root)))
+    columns = ["pickup_borough", "pickup_zone", "pickup_datetime"]
+    trips = fact.select(F.lower("service_type").alias("service"), *columns).unionByName(fhv.select(F.lit("fhv").alias("service"), *columns))
+    return reports.ride_market_share(modelling.filter_year(trips, "pickup_datetime", year))
+
+
+def missed_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What the revenue mart would show if later files corrected the trips that they send again.
+
+    The stored build takes each fingerprint's rows from the earliest file period that carries it, the corrected one
+    from the latest.
+    """
+    base = Warehouse.for_run(spark, "missed_corrections")
+    zones = modelling.dim_zones(seed(spark, root))
+    conformed = {s: loading.stage_conformed(base, s, cleaned_feed(spark, root, s)) for s in MODELLED}
+    marts = []
+    for name, latest in (("stored", False), ("corrected", True)):
+        wh = Warehouse(spark, base.root, name, register=False)
+        raw = {s: wh.write(loading.first_period_rows(rows, wh=wh, name=f"{s}_period", latest=latest), s) for s, rows in conformed.items()}
+        fact = modelling.fact_trips(modelling.stg_green(raw["green"]), modelling.stg_yellow(raw["yellow"]), zones)
+        marts.append(wh.write(modelling.monthly_zone_revenue(fact), "dm_monthly_zone_revenue"))
+    return reports.mart_corrections(*marts)
+
+
 # ----------------------------------------------------------------------------- streams
 
 def stream_ingest(spark: SparkSession, landing: str, service: str, wh: Warehouse,

@@ -109,6 +109,13 @@ class Warehouse:
         if partition_by:
             self.spark.sql(f"ALTER TABLE `{ns}`.`{name}` RECOVER PARTITIONS")
 
+    def create_view(self, name: str, sql: str) -> DataFrame:
+        """Publish a view in the namespace, beside its tables; unlike a session's own views, others can't hide it."""
+        if not self.spark.catalog.databaseExists(self.namespace):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS {sql}")
+        return self.spark.table(f"`{self.namespace}`.`{name}`")
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:
         """Write a table whole (``overwrite``) or add to it (``append``); return it read back."""
