@@ -216,7 +216,7 @@ def new_rows_for_month(spark: SparkSession, root: str, service: str = "green",
     """The rows a period's load would append, given all earlier periods loaded; no writes."""
     conformed = loading.conform_to_raw(cleaned_feed(spark, root, service), service)
     period_of = file_period("source_file")
-    earlier = loading.first_period_rows(conformed.where(period_of < F.lit(period)))
+    earlier = conformed.where(period_of < F.lit(period))
     batch = conformed.where(period_of == F.lit(period))
     return raw_columns(loading.new_rows(batch, earlier))
 
