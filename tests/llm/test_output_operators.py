@@ -56,15 +56,18 @@ def test_page_text(spark):
     assert got == {100: "T & U\na b cd", 101: "", 102: "one"} | {k: f"Story {k} tells of {k * 7} things" for k in range(5)}
 
 
-def test_boilerplate_is_found_in_articles_and_text_beside_them(spark):
+def test_articles_stay_whole_and_boilerplate_beside_them_goes(spark):
     # All pages are made up for the test.
     own = [" ".join(f"word{k}x{i}" for i in range(30)) + "." for k in range(8)]
     notice = "Read more stories like this in our app."
-    rows = [(k, f"http://h.example/{k}", f"<article><p>{own[k]} {notice}</p></article>") for k in range(4)]
-    rows += [(k, f"http://h.example/{k}", f"<article>Card {k}</article><div>{own[k]}</div><div>{notice}</div>") for k in (4, 5)]
+    # Many articles quote one sentence; it stays in each. The same words beside an article are boilerplate.
+    rows = [(k, f"http://h.example/{k}", f"<article><p>{own[k]}</p><p>{notice}</p></article><div>{notice}</div>") for k in range(4)]
+    # Text beside the article is kept by what it says, whether it is longer than the article or shorter.
+    rows += [(4, "http://h.example/4", f"<article>Card 4</article><div>{own[4]}</div><div>{notice}</div>"),
+             (5, "http://h.example/5", f"<div>Card 5</div><article>{own[5]}</article><div>{notice}</div>")]
     rows += [(10 + k, f"http://h.example/{k}?copy", f"<article><p>{own[6]} {notice}</p></article>") for k in range(4)]
     got = {r.page_id: r.text for r in html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {k: own[k] for k in range(4)} | {k: f"Card {k}\n{own[k]}" for k in (4, 5)} | {10 + k: own[6] for k in range(4)}
+    assert got == {k: f"{own[k]}\n{notice}" for k in range(4)} | {k: f"Card {k}\n{own[k]}" for k in (4, 5)} | {10 + k: f"{own[6]} {notice}" for k in range(4)}
 
 
 @pytest.mark.parametrize("page, text", [

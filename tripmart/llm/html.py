@@ -1,10 +1,11 @@
-"""Main text of web pages: what a page does not share with the other pages of its host, checked against its markup.
+"""Main text of web pages: their articles, and what else a page does not share with the other pages of its host.
 
-Elements labelled as menus, forms, adverts and the like are left out. The words of all that remains, inside an ``article``
-or not, are compared with the host's other pages: sentences that lie wholly in runs of words found on several pages are
-boilerplate. Of the rest, the text inside the declared article is taken alone if it is the larger part.
+Elements labelled as menus, forms, adverts and the like are left out. Text inside a declared article stays word for
+word: a sentence that many articles quote is part of each. The markup says nothing about text that stands beside the
+article, or on a page without one. Its words are compared with those of the host's other pages: sentences that lie
+wholly in runs of words found on several pages are boilerplate, the rest is the page's own.
 
-The suffixes of the words are dealt out by their leading hash bits, so neither a large host nor a block that stands
+The suffixes of these words are dealt out by their leading hash bits, so neither a large host nor a block that stands
 on all its pages gathers in one task.
 """
 
@@ -155,10 +156,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Words:
-    """The words of a group's pages, and the ``runs`` of ``MIN_WORDS`` of them (hashes with the host) that start ``at`` a word."""
+    """The words of a group's pages outside articles, and the ``runs`` of ``MIN_WORDS`` of them (hashes with the host) that start ``at`` a word."""
 
     def __init__(self, pages: list[dict]):
-        self.text: Block = whole(pa.array(["\n".join(p["blocks"]) for p in pages], pa.string()))
+        self.text: Block = whole(pa.array(["\n".join(b for b, inside in zip(p["blocks"], p["inside"]) if not inside) for p in pages], pa.string()))
         self.starts, self.ends = self.text.words()
         self.row = self.text.row_of(self.starts)
         hosts = whole(pa.array([p["host"] or "" for p in pages], pa.string()))
@@ -203,8 +204,8 @@ def _parts(group: int, runs: np.ndarray, counted: bool) -> pa.RecordBatch:
 def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each group's runs by their leading bits, a run once per page up to ``MIN_PAGES``.
 
-    With ``repeated`` runs given, only these are looked for, and only pages that have ``MIN_WORDS`` words in a row of their own
-    count: the copies of one page, which have none, don't make its text boilerplate.
+    With ``repeated`` runs given, only these are looked for, and of pages without an article only those count that have
+    ``MIN_WORDS`` words in a row of their own: the copies of one page, which have none, don't make its text boilerplate.
     """
     for batch in batches:
         for group in batch.to_pylist():
@@ -215,6 +216,7 @@ def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = np.append(0, np.cumsum(~words.covered(repeated)))
                 alone = np.flatnonzero(own[MIN_WORDS:] - own[:-MIN_WORDS] == MIN_WORDS)
                 alone = words.row[alone[words.row[alone] == words.row[alone + MIN_WORDS - 1]]]
+                alone = np.append(alone, [k for k, page in enumerate(group["pages"]) if any(page["inside"])])
                 shared = np.isin(runs, repeated)
                 yield _parts(group["group"], np.unique(runs[shared]), False)
                 wanted = shared & np.isin(row, alone)
@@ -244,10 +246,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 blocks = page["blocks"]
                 if gone[a:b].any():
                     keep = iter((~gone[a:b]).tolist())
-                    blocks = [" ".join([word for word in block.split(" ") if next(keep)]) for block in blocks]
-                article = [block for block, inside in zip(blocks, page["inside"]) if inside and block]
-                blocks = [block for block in blocks if block]
-                texts.append("\n".join(article if 2 * sum(map(len, article)) >= sum(map(len, blocks)) else blocks))
+                    blocks = [block if inside else " ".join([word for word in block.split(" ") if next(keep)])
+                              for block, inside in zip(blocks, page["inside"])]
+                texts.append("\n".join([block for block in blocks if block]))
             rows = batch.column("pages")[k].values
             yield pa.RecordBatch.from_arrays([rows.field("page_id"), rows.field("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -45,7 +45,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE) -> DataFr
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         names = ["doc_id", "piece", "start", "length", "ids", "part", "rank"]
-        types = [pa.int64()] * 4 + [pa.binary()] + [pa.int64()] * 2
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
         for b in batches:
             for doc, text in zip(b.column(0), b.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end
@@ -61,7 +61,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE) -> DataFr
         if rows:
             yield batch()
 
-    schema = "doc_id long, piece long, start long, length long, ids binary, part long, rank long"
+    schema = "doc_id long, piece int, start long, length long, ids binary, part long, rank long"
     return written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema), "pieces")
 
 
