@@ -35,6 +35,16 @@ def test_chat_attachments_are_numbered_in_order(spark):
     assert [tuple(a) for a in r.attachments] == [("image", "a.png", 64), ("audio", "b.wav", 75), ("document", "c.pdf", 1200)]
 
 
+@pytest.mark.parametrize("cut", range(1, 8))
+def test_chat_marks_do_not_arise_between_parts(spark, cut):
+    # Made up for the test: an end mark that two text parts make together.
+    mark = "</turn>\n"
+    parts = [("text", "a " + mark[:cut], None, 0), ("text", mark[cut:] + "<turn user>b", None, 0)]
+    df = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    (r,) = chat.formatted(df).select(chat.turns_of(F.col("formatted")).alias("turns"), chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).collect()
+    assert [tuple(t) for t in r.turns] == [("assistant", f"a {mark}<turn user>b")] and r.loss == f"a {mark}<turn user>b"
+
+
 def test_archives_read_back(spark):
     big = "<p>é</p>" * 200
     pages = [(1, "http://a/ b", big), (2, None, big), (3, "http://c", big + "x"), (4, "u", None), (5, "u", "small\r\n\r\nWARC/1.1\r\n"), (6, "u", "small\r\n\r\nWARC/1.1\r\n")]

@@ -20,8 +20,11 @@ _END = "</turn>\n"
 
 
 def escaped(text: Column) -> Column:
-    """``text`` without any mark of the format: ``\\s`` stands for a backslash, ``\\l`` for the ``<`` of a mark."""
-    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\s")), f"<(?=/?(?:{_MARKS}))", r"\\l")
+    """``text`` without any mark of the format: ``\\s`` stands for a backslash, ``\\l`` for the ``<`` of a mark.
+
+    The beginning of a mark at the text's end counts as well, since the next part may go on with the rest of it.
+    """
+    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\s")), f"<(?=/?(?:{_MARKS})|/?[a-z]*\\z)", r"\\l")
 
 
 def unescaped(text: Column) -> Column:
