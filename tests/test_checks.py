@@ -119,3 +119,14 @@ def test_dedup_losers_brute_force(spark):
         g = sorted(g, key=lambda r: tuple((v is not None, v) for v in (r[i] for i in order)))
         want.update(g[1:])
     assert Counter(tuple(r) for r in losers.collect()) == want
+
+
+def test_conflicts_of_a_frequent_key_are_cut_into_chunks(spark):
+    from tripmart.operators.joins import conflict_pairs
+
+    rows = [("hot", k, f"d{k}") for k in range(60)] + [(None, 1, "x"), (None, 2, "y"), ("alone", 1, "z")]
+    records = spark.createDataFrame(rows, "id string, n int, detail string")
+    want = {("hot", a, b) for a in range(60) for b in range(a + 1, 60)} | {(None, 1, 2)}
+    for size in (7, 2_000):
+        got = [(r.id, r.n_a, r.n_b) for r in conflict_pairs(records, ["id"], ["n"], ["detail"], size).collect()]
+        assert len(got) == len(want) and set(got) == want

@@ -59,20 +59,33 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = "unique_row_id", ba
     return batch.join(held, key, "left_anti")
 
 
-def conflict_pairs(records: DataFrame, keys: list[str], order: list[str],
-                   details: list[str]) -> DataFrame:
-    """Unordered pairs of different records sharing ``keys``.
+#: Records of one key that meet in one task; larger groups are cut into chunks of about this size.
+GROUP_RECORDS = 2_000
+
+
+def conflict_pairs(records: DataFrame, keys: list[str], order: list[str], details: list[str],
+                   group_records: int = GROUP_RECORDS) -> DataFrame:
+    """Unordered pairs of different records sharing ``keys`` (NULLs equal).
 
     ``records`` holds distinct records; side ``a`` of each pair is the smaller by ``order``.
     Columns: the keys, then ``order`` and ``details`` of each side suffixed ``_a`` and ``_b``.
+
+    A group of more than ``group_records`` records is cut into chunks, and each two chunks (and each chunk with
+    itself) meet under a join key of their own, so that one very frequent key spreads over the cluster.
     """
     cols = order + details
-    a = records.select(*keys, *[F.col(c).alias(f"{c}_a") for c in cols])
-    b = records.select(*[F.col(k).alias(f"_{k}") for k in keys],
-                       *[F.col(c).alias(f"{c}_b") for c in cols])
-    cond = [a[k].eqNullSafe(b[f"_{k}"]) for k in keys]
-    joined = a.join(b, cond, "inner")
-    sa = F.struct(*[F.col(f"{c}_a") for c in cols])
-    sb = F.struct(*[F.col(f"{c}_b") for c in cols])
-    return (joined.where(sa < sb)
+    sizes = records.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
+    sizes = sizes.select(*[F.col(k).alias(f"_{k}") for k in keys], F.ceil(F.col("_n") / group_records).cast("int").alias("_chunks"))
+    shared = records.join(sizes, [records[k].eqNullSafe(sizes[f"_{k}"]) for k in keys]).select(*keys, *cols, "_chunks")
+    dealt = (shared.withColumn("_chunk", F.pmod(F.xxhash64(*order), F.col("_chunks")).cast("int"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+             .withColumn("_low", F.least("_chunk", "_other")).withColumn("_high", F.greatest("_chunk", "_other")))
+    a = dealt.select(*keys, "_low", "_high", "_chunk", *[F.col(c).alias(f"{c}_a") for c in cols])
+    b = dealt.select(*[F.col(k).alias(f"_{k}") for k in keys], *[F.col(c).alias(f"{c}_of") for c in ("_low", "_high", "_chunk")],
+                     *[F.col(c).alias(f"{c}_b") for c in cols])
+    same = [a[k].eqNullSafe(b[f"_{k}"]) for k in keys] + [F.col("_low") == F.col("_low_of"), F.col("_high") == F.col("_high_of")]
+    # Records of one chunk meet where the chunk meets itself, not again beside another.
+    once = (F.col("_low") == F.col("_high")) | (F.col("_chunk") != F.col("_chunk_of"))
+    sides = [F.struct(*[F.col(f"{c}_{side}") for c in cols]) for side in "ab"]
+    return (a.join(b, same).where(once & (sides[0] < sides[1]))
             .select(*keys, *[f"{c}_a" for c in cols], *[f"{c}_b" for c in cols]))
