@@ -17,6 +17,7 @@ NAMES = [
     "monthly_zone_revenue", "dev_sample_mart", "run_checks", "check_location_relationships",
     "fingerprint_collisions", "dedup_dropped_green_trips", "tripid_conflicts", "payment_mix",
     "top_pickup_zones_by_revenue", "dashboard_refresh", "export_cleaned_feed",
+    "zone_travel_guide", "ride_market_share", "missed_corrections",
 ]
 
 
