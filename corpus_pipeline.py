@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import decontaminate, lines, near_duplicates, packing, quality
-from tripmart.llm.storage import written
+from tripmart.llm.storage import Scratch, written
+
+#: The column that numbers rows while near-duplicates are dropped.
+ROW = "_row"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +30,15 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the least id."""
-    copies = written(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, since an id may be missing or stand at several texts. Documents
+    without words are no duplicates of anything, and stay.
+    """
+    with Scratch(spark) as tables:
+        rows = tables.written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+        copies = near_duplicates.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).where("not kept")
+        return written(rows.join(copies.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns), "unique")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
