@@ -1,27 +1,32 @@
 """WARC archives of web pages: deduplicated writing, an index, and reads of selected records.
 
-The index (archive, offset, length, URL and digest per record) is written first; it needs no look at the archives,
-since a record's length is known before it is written. Readers choose records from the index, sort their
-byte ranges by place, join ranges that lie close together, and fetch each with one read.
+Each task writes the pages of its own partition, every record as a gzip member of its own, and returns the index
+of what it wrote: archive, offset, length, URL and digest per record. An archive that a failed task leaves behind is in no index.
+Readers choose records from the index, sort their byte ranges by place, join ranges that lie close together, and
+fetch each with one read.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.storage import new_path, written
+from tripmart.llm.storage import Scratch, new_path, written
 
 #: Payloads with fewer bytes are always stored again.
 LEAST_SHARED = 1000
-#: Bytes of records in one archive, about; an archive is written and read by one task.
-ARCHIVE_BYTES = 16 << 20
+#: Bytes from which a task begins another archive.
+ARCHIVE_BYTES = 1 << 30
+#: Bytes of archives that one task reads, about.
+TASK_BYTES = 32 << 20
 #: Ranges closer than this are read together, up to so many bytes at once.
 GAP, READ_BYTES = 64 << 10, 8 << 20
 
@@ -47,6 +52,37 @@ def _head(date: str) -> Column:
         line("Content-Length", (len(_HTTP) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))).cast("string")), F.lit(CRLF + _HTTP))
 
 
+def _store(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(root if "://" in root else root.replace(":/", ":///", 1))
+
+
+def _writer(root: str):
+    """Writes the records of a partition and gives an index row for each."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _store(root)
+        file = None
+        for batch in batches:
+            places = []
+            for value in batch.column("value"):
+                if file is None or file.tell() >= ARCHIVE_BYTES:
+                    if file:
+                        file.close()
+                    name = f"{uuid.uuid4().hex}.warc.gz"
+                    store.create_dir(folder, recursive=True)
+                    file = store.open_output_stream(f"{folder}/{name}", compression=None)
+                record = gzip.compress(value.as_py(), 6, mtime=0)
+                places.append((name, file.tell(), len(record)))
+                file.write(record)
+            if places:
+                archive, offset, length = zip(*places)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "digest")), pa.array(archive), pa.array(offset), pa.array(length)],
+                                                 ["page_id", "url", "digest", "archive", "offset", "length"])
+        if file:
+            file.close()
+
+    return write
+
+
 def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", root: str | None = None) -> tuple[DataFrame, str]:
     """Write a record per row of ``pages(page_id, url, html)``; returns the index and the archives' folder.
 
@@ -59,27 +95,18 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", root: s
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
                         F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).cast("long").alias("payload_bytes"))
-    kept = written(rows.where(f"payload_bytes >= {LEAST_SHARED}").groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
-                   .where("n > 1").select("digest", "kept"), "shared-payloads")
-    total = rows.agg(F.sum("payload_bytes")).first()[0] or 0
-    archives = max(1, math.ceil(total / ARCHIVE_BYTES))
-    order = ["archive", "page_id", "digest", "url"]
-    records = (rows.join(kept, "digest", "left")
-               .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept")))
-               .withColumn("head", _head(date)).withColumn("archive", F.pmod(F.xxhash64("page_id"), F.lit(archives)).cast("int")))
-    body = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")
-
-    # The line separator of the text writer ends each record, as the format asks.
-    size = (F.octet_length("head") + F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)).cast("long")
-    before = F.sum(F.col("length") + 4).over(Window.partitionBy("archive").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1))
-    index = written(records.select("page_id", "url", "digest", "archive", size.alias("length"))
-                    .withColumn("offset", F.coalesce(before, F.lit(0))), "warc-index")
-    (records.select(*order, F.concat("head", body).alias("value")).repartition("archive").sortWithinPartitions(*order)
-     .select("archive", "value").write.partitionBy("archive").option("lineSep", CRLF * 2).text(root))
+    with Scratch(spark) as tables:
+        kept = tables.written(rows.where(f"payload_bytes >= {LEAST_SHARED}").groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
+                              .where("n > 1").select("digest", "kept"), "shared-payloads")
+        records = rows.join(kept, "digest", "left").withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept")))
+        body = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")
+        records = records.select("page_id", "url", "digest", F.concat(_head(date), body, F.lit(CRLF * 2)).cast("binary").alias("value"))
+        index = written(records.mapInArrow(_writer(root), "page_id long, url string, digest string, archive string, offset long, length long"), "warc-index")
     return index, root
 
 
-def _parsed(record: bytes) -> tuple:
+def _parsed(member: bytes) -> tuple:
+    record = gzip.decompress(member).removesuffix(b"\r\n\r\n")
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split(CRLF)[1:])
     number = lambda name: int(x) if (x := fields.get(name, "").strip("<>").removeprefix(_ID)) else None
@@ -108,25 +135,20 @@ def read_records(chosen: DataFrame, root: str) -> DataFrame:
 
     The payload of a revisit is empty. Each response is checked against its digest.
     """
-    spark = chosen.sparkSession
     columns = ["page_id", "url", "record_type", "digest", "refers_to", "payload"]
     types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
-    if chosen.isEmpty():
-        return spark.createDataFrame([], "page_id long, url string, record_type string, digest string, refers_to long, payload binary")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-             .select("path", F.regexp_extract("path", r"archive=(\d+)", 1).cast("int").alias("archive")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _store(root)
         rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
-        for path, group in _ranges(rows):
-            store, name = fs.FileSystem.from_uri(path if "://" in path else path.replace(":/", ":///", 1))
-            with store.open_input_file(name) as file:
+        for name, group in _ranges(rows):
+            with store.open_input_file(f"{folder}/{name}") as file:
                 data = file.read_at(sum(group[-1]) - group[0][0], group[0][0])
             found = [_parsed(data[at - group[0][0] : at - group[0][0] + length]) for at, length in group]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], columns)
 
-    places = (chosen.select("archive", "offset", "length").join(files, "archive").select("path", "offset", "length")
-              .repartition("path").sortWithinPartitions("path", "offset"))
+    tasks = max(1, math.ceil((chosen.agg(F.sum("length")).first()[0] or 0) / TASK_BYTES))
+    places = chosen.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return places.mapInArrow(read, "page_id long, url string, record_type string, digest string, refers_to long, payload binary")
 
 
