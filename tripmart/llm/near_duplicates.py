@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
-from tripmart.llm.storage import written
+from tripmart.llm.storage import Scratch, written
 from tripmart.llm.words import LOWER, Block, blocks, mix, shingles, slices, whole
 
 #: At a similarity of 0.8, (1 - 0.8^3)^16 or one link in 95,000 shares no band.
@@ -29,6 +29,8 @@ WIDTH = 5
 MARKS = 16
 #: Members of a bucket that are compared with as many others at once.
 CHUNK = 1024
+#: Words of 64 bits in the filter that picks the texts worth comparing; it is broadcast, at 16 bytes a word.
+FILTER_WORDS = 1 << 18
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -61,10 +63,11 @@ def marked(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _possible(percent: int):
+def _possible(percent: int, every: bool):
     """Pairs of a bucket's members in different components whose sets can be similar enough.
 
     Each bit that only one of two sets has stands for a shingle that the other lacks, which bounds what they share.
+    Without ``every``, each member is paired only with that possible partner which has most partners itself.
     """
     def pairs(group: pa.Table) -> pa.RecordBatch:
         ids, size, component = (group[c].to_numpy() for c in ("a", "n", "component"))
@@ -79,7 +82,13 @@ def _possible(percent: int):
             ours += np.bitwise_count(x & ~y)
             theirs += np.bitwise_count(y & ~x)
         n, m = size[i][:, None], size[j]
-        x, y = np.nonzero(unlike & (100 * (n - ours) >= percent * (m + ours)) & (100 * (m - theirs) >= percent * (n + theirs)))
+        able = unlike & (100 * (n - ours) >= percent * (m + ours)) & (100 * (m - theirs) >= percent * (n + theirs))
+        if every:
+            x, y = np.nonzero(able)
+        else:
+            of_i, of_j = able.sum(1), able.sum(0)
+            x, y = np.flatnonzero(of_i), np.flatnonzero(of_j)
+            x, y = (np.concatenate((x, (able * of_i[:, None]).argmax(0)[y])), np.concatenate(((able * of_j).argmax(1)[x], y)))
         x, y = ids[i[x]], ids[j[y]]
         return pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
 
@@ -168,6 +177,30 @@ def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
     return both.mapInArrow(_confirmed(width, percent), "a long, b long")
 
 
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each id in ``nodes(doc_id)``.
+
+    A filter of fixed size goes to all tasks first, so that few other texts are shuffled. With very many nodes it
+    lets more pass; the join decides.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(spot, 6).alias("word"), F.expr("shiftleft(1L, cast(spot % 64 as int))")
+    bits = nodes.select(word, spot.alias("spot")).groupBy("word").agg(F.bit_or(bit).alias("bits"))
+    near = docs.select("*", word, spot.alias("spot")).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return near.select("doc_id", "text").join(nodes, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+
+
+def _apart(buckets: DataFrame, found: DataFrame, marks: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components; those of a large bucket in chunks, so that no task holds them all."""
+    placed = buckets.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high").select("band", "size")
+    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
+    return (placed.join(apart, "band").join(marks, "a").select("band", "a", F.col("n_shingles").alias("n"), "component", "marks", chunks.alias("chunks"))
+            .withColumn("chunk", F.pmod(F.xxhash64("a"), F.col("chunks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            .select("band", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "a", "n", "component", "marks"))
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs(doc_id, text)``.
 
@@ -178,51 +211,46 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     ``component_id`` and are kept.
 
     Documents with equal sets are one class, and only the class's least id is compared. In a band's
-    bucket each member is first checked against the best-connected one; what this leaves apart, in different
-    components, is then checked between components. So large groups of copies cost their size, and no
-    link between components is lost.
+    bucket each member is first checked against the best-connected one. What this leaves apart, in different
+    components, is checked between components: each member with its most promising partner, then whatever
+    is still apart. So large groups of copies cost their size, and no link between components is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    signed = written(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, marks array<long>"), "signatures")
-    same_set = ["n_shingles", "sum1", "sum2"]
-    classes = written(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                      .agg(F.min_by(F.struct("doc_id", "bands", "marks"), "doc_id").alias("x")).select(*same_set, "x.*"), "classes")
-    member = classes.select(F.col("doc_id").alias("a"), "n_shingles", F.explode("bands").alias("band"))
-    shared = member.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    crowd = written(member.join(shared, "band"), "members")
-    # The text that others were made from meets more of them than they meet each other.
-    known = crowd.groupBy("a").agg(F.sum("n").alias("met"))
-    centre = crowd.join(known, "a").groupBy("band").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("b"))
-    buckets = written(crowd.select("a", "n_shingles", "band").join(centre, "band"), "buckets")
-    first = written(buckets.where("a <> b").select("a", "b").distinct(), "pairs")
-
-    nodes = first.select("a").union(first.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    # One text per id, of the documents in question only.
-    texts = written(docs.join(nodes, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")), "texts")
-    links = written(_links(_likely(first, classes, percent), texts, width, percent), "links")
-    found = components(links)
-
-    placed = buckets.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high").select("band", "size")
-    # Members of a large bucket meet in chunks, so that no task holds them all.
-    marks = classes.select(F.col("doc_id").alias("a"), "marks")
-    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
-    rest = (placed.join(apart, "band").join(marks, "a").select("band", "a", F.col("n_shingles").alias("n"), "component", "marks", chunks.alias("chunks"))
-            .withColumn("chunk", F.pmod(F.xxhash64("a"), F.col("chunks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .select("band", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "a", "n", "component", "marks"))
-    second = (rest.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high").mapInArrow(_possible(percent), "a long, b long")
-              .distinct().join(first, ["a", "b"], "left_anti"))
-    more = written(_links(second, texts, width, percent), "links")
-    if more.take(1):
-        found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-
-    named = classes.select(*same_set, "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = named.select(*same_set, F.coalesce("component", "doc_id").alias("_component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
-    return (signed.select("doc_id", *same_set).join(named, same_set, "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    with Scratch(docs.sparkSession) as tables:
+        keep = tables.written
+        signed = keep(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, marks array<long>"), "signatures")
+        same_set = ["n_shingles", "sum1", "sum2"]
+        classes = keep(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
+                       .agg(F.min_by(F.struct("doc_id", "bands", "marks"), "doc_id").alias("x")).select(*same_set, "x.*"), "classes")
+        member = classes.select(F.col("doc_id").alias("a"), "n_shingles", F.explode("bands").alias("band"))
+        shared = member.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+        crowd = keep(member.join(shared, "band"), "members")
+        # The text that others were made from meets more of them than they meet each other.
+        known = crowd.groupBy("a").agg(F.sum("n").alias("met"))
+        centre = crowd.join(known, "a").groupBy("band").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("b"))
+        buckets = keep(crowd.select("a", "n_shingles", "band").join(centre, "band"), "buckets")
+        tested = keep(buckets.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+
+        nodes = keep(tested.select("a").union(tested.select("b")).distinct().withColumnRenamed("a", "doc_id"), "nodes")
+        texts = keep(_texts(docs, nodes), "texts")
+        found = components(keep(_links(_likely(tested, classes, percent), texts, width, percent), "links"), keep)
+
+        marks = classes.select(F.col("doc_id").alias("a"), "marks")
+        for every in (False, True):
+            pairs = (_apart(buckets, found, marks).repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+                     .mapInArrow(_possible(percent, every), "a long, b long").distinct())
+            pairs = keep(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+            links = keep(_links(pairs, texts, width, percent), "links")
+            if links.take(1):
+                found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), keep)
+            tested = tested.union(pairs)
+
+        named = classes.select(*same_set, "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        named = named.select(*same_set, F.coalesce("component", "doc_id").alias("_component"))
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
+        return written(signed.select("doc_id", *same_set).join(named, same_set, "left")
+                       .select("doc_id", "n_shingles", component.alias("component_id"))
+                       .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), "near-duplicates")
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:
