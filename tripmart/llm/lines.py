@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.near_duplicates import near_duplicates
-from tripmart.llm.storage import written
+from tripmart.llm.storage import Scratch, written
 
 #: Documents that must hold a template before its lines go.
 MIN_DOCS = 10
@@ -71,19 +71,20 @@ def recurring_templates(docs: DataFrame, text: str = "text", min_docs: int = MIN
     Near-duplicates count as one document. Counting goes from coarse to fine: only lines of leaves that enough documents
     reach are looked at whole, and only documents with lines of templates that enough others hold are compared.
     """
-    texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
-    lines = _exploded(texts.select("doc", F.array_distinct(F.split(_masked(F.col("text")), "\n")).alias("lines")), F.col("lines"), "doc")
-    leaves = written(lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
-    held = written(lines.join(leaves, "leaf").select("doc", "leaf", "line"), "lines")
-    grouped = written(held.groupBy("leaf", "line").agg(F.count("*").alias("docs")).withColumn("hash", F.xxhash64("line"))
-                      .groupBy("leaf").applyInArrow(_templates(min_docs), "leaf long, line long, main long"), "templates")
-    members = held.select("doc", "leaf", F.xxhash64("line").alias("line")).join(grouped, ["leaf", "line"]).select("doc", "leaf", "main").distinct()
-    enough = lambda members: members.groupBy("leaf", "main").count().where(F.col("count") >= min_docs).select("leaf", "main")
-    members = written(members.join(enough(members), ["leaf", "main"], "left_semi"), "members")
-    alike = written(texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).withColumnRenamed("doc", "doc_id"), "holders")
-    copies = near_duplicates(alike).select(F.col("doc_id").alias("doc"), "component_id")
-    recurring = enough(members.join(copies, "doc").select("leaf", "main", "component_id").distinct())
-    return grouped.join(recurring, ["leaf", "main"], "left_semi").select("leaf", F.col("line").alias("template"))
+    with Scratch(docs.sparkSession) as tables:
+        texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
+        lines = _exploded(texts.select("doc", F.array_distinct(F.split(_masked(F.col("text")), "\n")).alias("lines")), F.col("lines"), "doc")
+        leaves = tables.written(lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
+        held = tables.written(lines.join(leaves, "leaf").select("doc", "leaf", "line"), "lines")
+        grouped = tables.written(held.groupBy("leaf", "line").agg(F.count("*").alias("docs")).withColumn("hash", F.xxhash64("line"))
+                                 .groupBy("leaf").applyInArrow(_templates(min_docs), "leaf long, line long, main long"), "templates")
+        members = held.select("doc", "leaf", F.xxhash64("line").alias("line")).join(grouped, ["leaf", "line"]).select("doc", "leaf", "main").distinct()
+        enough = lambda members: members.groupBy("leaf", "main").count().where(F.col("count") >= min_docs).select("leaf", "main")
+        members = tables.written(members.join(enough(members), ["leaf", "main"], "left_semi"), "members")
+        alike = tables.written(texts.join(members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).withColumnRenamed("doc", "doc_id"), "holders")
+        copies = near_duplicates(alike).select(F.col("doc_id").alias("doc"), "component_id")
+        recurring = enough(members.join(copies, "doc").select("leaf", "main", "component_id").distinct())
+        return written(grouped.join(recurring, ["leaf", "main"], "left_semi").select("leaf", F.col("line").alias("template")), "recurring")
 
 
 def without_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
@@ -91,7 +92,7 @@ def without_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int =
 
     Other lines stay as they are, in order. Blank lines are never dropped. A null text stays null. Repeated rows, null ids and further columns pass through unchanged.
     """
-    templates = written(recurring_templates(docs, text, min_docs), "recurring")
+    templates = recurring_templates(docs, text, min_docs)
     # Rows are matched by their content, since ids may be missing or repeated.
     key = [F.xxhash64(text).alias("_key"), F.hash(text, F.length(text)).alias("_check")]
     lines = (docs.where(F.col(text).isNotNull()).select(*key, F.posexplode(F.split(_masked(F.col(text)), "\n")).alias("_place", "line"))
