@@ -102,7 +102,10 @@ def test_recurring_lines_go_and_copies_stay_whole(spark):
 def test_short_documents_lose_their_notice(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [(i, f"{prose(i, 9)}\n{notice}") for i in range(12)]
-    assert {r.doc_id: r.text for r in lines.without_recurring_lines(table(spark, rows)).collect()} == {i: prose(i, 9) for i in range(12)}
+    docs = table(spark, rows).selectExpr("*", "doc_id as _key", "doc_id as _places", "doc_id as _row")
+    found = lines.without_recurring_lines(docs)
+    assert found.columns == [*docs.columns, "n_dropped_lines"]
+    assert {r.doc_id: (r.text, r["_key"], r["_row"]) for r in found.collect()} == {i: (prose(i, 9), i, i) for i in range(12)}
 
 
 def test_a_leaf_has_several_templates(spark):

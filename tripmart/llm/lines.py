@@ -101,11 +101,13 @@ def without_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int =
     # Equal texts give equal places: a set, so that a text's many copies add nothing.
     places = (lines.join(templates, ["leaf", "template"], "left_semi").groupBy("_key", "_check")
               .agg(F.collect_set("_place").alias("_places")))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_places", at)), "\n")
+    # The row travels as one column, so that its names can't clash with those above.
+    own = lambda c: F.col(f"_row.`{c}`")
+    kept = F.array_join(F.filter(F.split(own(text), "\n"), lambda line, at: ~F.array_contains("_places", at)), "\n")
     drops = F.col("_places").isNotNull()
-    columns = [F.when(drops, kept).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`")
+    columns = [F.when(drops, kept).otherwise(own(text)).alias(text) if c == text else own(c).alias(c)
                for c in docs.columns if c != "n_dropped_lines"]
-    return (docs.select("*", *key).join(places, ["_key", "_check"], "left")
+    return (docs.select(F.struct("*").alias("_row"), *key).join(places, ["_key", "_check"], "left")
             .select(*columns, F.when(drops, F.size("_places")).otherwise(0).cast("long").alias("n_dropped_lines")))
 
 
