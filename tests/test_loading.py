@@ -173,3 +173,17 @@ def test_large_loads_shuffle_both_sides(spark):
         fresh = new_rows(batch, target, batch_rows=size)
         assert sorted(r[0] for r in fresh.collect()) == ["a", "a", "c"]
         assert ("LeftSemi" in fresh._jdf.queryExecution().optimizedPlan().toString()) == (size == 4)
+
+
+def test_loads_of_millions_broadcast_no_keys(spark, warehouse, monkeypatch):
+    from tripmart.operators.joins import new_rows
+    frame = spark.createDataFrame([("a",)], "unique_row_id string")
+    assert "LeftSemi" not in new_rows(frame, frame, batch_rows=3_000_000)._jdf.queryExecution().optimizedPlan().toString()
+
+    conformed = lambda fares: loading.conform_to_raw(cleaned(spark, [yellow(JAN, fare=f) for f in fares]), "yellow")
+    loading.merge_new_rows(warehouse, "yellow", conformed(["1", "2"]))
+    monkeypatch.setattr(loading, "KEY_BYTES", 1 << 40)
+    for most in (loading.BROADCAST_MAX_BYTES, 0):
+        monkeypatch.setattr(loading, "BROADCAST_MAX_BYTES", most)
+        fresh = loading.fresh_rows(warehouse, "yellow", conformed(["2", "3", "3"]))
+        assert [r.fare_amount for r in fresh.collect()] == [3.0, 3.0]

@@ -41,8 +41,8 @@ def join_zone_roles(trips: DataFrame, zones: DataFrame,
     return out
 
 
-#: Bytes that one 64-bit key takes in a broadcast table.
-KEY_BYTES = 16
+#: Bytes that one 64-bit key takes while its table is built and broadcast, the driver's copies included.
+KEY_BYTES = 128
 
 
 def new_rows(batch: DataFrame, target: DataFrame, key: str = "unique_row_id", batch_rows: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from tripmart.functions.columns import (
     row_fingerprint_sql,
     strict_double,
 )
-from tripmart.operators.joins import BROADCAST_MAX_BYTES, checked_broadcast, data_bytes, new_rows
+from tripmart.operators.joins import BROADCAST_MAX_BYTES, KEY_BYTES, checked_broadcast, data_bytes, new_rows
 from tripmart.schemas import BATCH_SCHEMA, MERGE_PARTITION, RAW_COLUMNS, RAW_SCHEMA
 from tripmart.sources.tables import (
     RAW_PARTITIONS,
@@ -212,14 +212,23 @@ def fresh_rows(wh: Warehouse, service: str, rows: DataFrame, key: str = "unique_
 
     Repeats inside ``rows`` all stay. Of the raw table only the key column is read, and only the merge months that
     ``rows`` touch: the work follows the load, not the history. A table that does not exist yet holds no
-    fingerprints.
+    fingerprints. ``rows`` are read several times, so they should come from stored tables.
+
+    A load too large to broadcast its keys meets the stored ones by key alone. Whole rows are shuffled only if very
+    many turn out to be held already.
     """
     rows = with_raw_partition(rows.select(*RAW_COLUMNS, *keep))
     if not wh.exists(raw_table_name(service)):
         return rows
-    rows = wh.write(rows, f"{service}_offered")
     months = dict(rows.groupBy(MERGE_PARTITION).count().collect())
-    return new_rows(rows, held_rows(wh, service, list(months)), key, sum(months.values()))
+    held, size = held_rows(wh, service, list(months)), sum(months.values())
+    if size * KEY_BYTES <= BROADCAST_MAX_BYTES:
+        return new_rows(rows, held, key, size)
+    known = wh.write(rows.select(key).join(held.select(key), key, "left_semi").distinct(), f"{service}_known")
+    if data_bytes(known) <= BROADCAST_MAX_BYTES:
+        return rows.join(F.broadcast(known), key, "left_anti")
+    # The shuffle by key has mixed the months, so rows of one month are gathered again.
+    return rows.join(known, key, "left_anti").hint("rebalance", *RAW_PARTITIONS)
 
 
 def held_rows(wh: Warehouse, service: str, months: list[str]) -> DataFrame:
