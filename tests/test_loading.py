@@ -187,3 +187,14 @@ def test_loads_of_millions_broadcast_no_keys(spark, warehouse, monkeypatch):
         monkeypatch.setattr(loading, "BROADCAST_MAX_BYTES", most)
         fresh = loading.fresh_rows(warehouse, "yellow", conformed(["2", "3", "3"]))
         assert [r.fare_amount for r in fresh.collect()] == [3.0, 3.0]
+
+
+def test_backfill_shuffles_no_rows_when_few_come_again(spark, warehouse, monkeypatch):
+    rows = [yellow(JAN, fare="1"), yellow(FEB, fare="1"), yellow(FEB, fare="2"), yellow(FEB, fare="2"), yellow(MAR, fare="3")]
+    conformed = loading.stage_conformed(warehouse, "yellow", cleaned(spark, rows))
+    kept = loading.first_period_rows(conformed, wh=warehouse, name="few")
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(loading, "BROADCAST_MAX_BYTES", 0)
+    for found in (kept, loading.first_period_rows(conformed, wh=warehouse, name="many")):
+        assert sorted((r.filename, r.fare_amount) for r in found.collect()) == [
+            ("yellow_1data", 1.0), ("yellow_2data", 2.0), ("yellow_2data", 2.0), ("yellow_3data", 3.0)]

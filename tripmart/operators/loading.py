@@ -130,8 +130,10 @@ HOT_KEY_ROWS = 1_000_000
 
 
 def join_splitting_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
-                            hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Inner-join ``rows`` to a one-row-per-key table that counts each key's rows (``_rows``).
+                            hot_rows: int = HOT_KEY_ROWS, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a one-row-per-key table that counts each key's rows (``_rows``).
+
+    ``how`` is ``inner``, or ``left`` to keep rows whose key the table lacks; it has to list all hot keys.
 
     Keys holding more than ``hot_rows`` rows are joined by broadcast, so their rows are never
     shuffled into one task; there are at most (all rows / ``hot_rows``) of them, and their
@@ -140,11 +142,11 @@ def join_splitting_hot_keys(rows: DataFrame, per_key: DataFrame, key: str,
     """
     hot = per_key.where(F.col("_rows") > hot_rows)
     if not 0 < data_bytes(hot) <= BROADCAST_MAX_BYTES:
-        return rows.join(per_key, key, "inner")
+        return rows.join(per_key, key, how)
     hot_keys = F.broadcast(hot)
     hot_part = rows.join(hot_keys, key, "inner")
     cold_rows = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    cold_part = cold_rows.join(per_key.where(F.col("_rows") <= hot_rows), key, "inner")
+    cold_part = cold_rows.join(per_key.where(F.col("_rows") <= hot_rows), key, how)
     return hot_part.unionByName(cold_part)
 
 
@@ -153,21 +155,25 @@ def earliest_rows(rows: DataFrame, key: str, order: Column, wh: Warehouse | None
     """Rows whose ``order`` value is the smallest among rows sharing ``key``.
 
     The minimum per key is a partially aggregated group-by, so a hot key is reduced before
-    its shuffle. Given a warehouse, that per-key table is stored (as ``name``) and keys with
-    more than ``hot_rows`` rows are joined back by broadcast (``join_splitting_hot_keys``);
-    otherwise the join back is a shuffle join whose skewed partitions adaptive execution
-    splits.
+    its shuffle. Given a warehouse, the minimum is stored (as ``name``) for keys with several
+    ``order`` values only: all other rows stay anyway. If that table is small, it is broadcast and
+    the rows are not shuffled at all; if not, keys with more than ``hot_rows`` rows still are
+    (``join_splitting_hot_keys``). Otherwise the join back is a shuffle join whose skewed
+    partitions adaptive execution splits.
     """
     ranked = rows.withColumn("_order", order)
-    first = ranked.groupBy(key).agg(F.min("_order").alias("_first"),
+    first = ranked.groupBy(key).agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"),
                                     F.count(F.lit(1)).alias("_rows"))
     if wh is not None:
-        first = wh.write(first, name or f"_first_{key}")
-        joined = join_splitting_hot_keys(ranked, first, key, hot_rows)
+        several = (F.col("_first") < F.col("_last")) | (F.col("_rows") > hot_rows)
+        first = wh.write(first.where(several).drop("_last"), name or f"_first_{key}")
+        ranked = ranked.where(F.col(key).isNotNull())
+        joined = (ranked.join(F.broadcast(first), key, "left") if data_bytes(first) <= BROADCAST_MAX_BYTES
+                  else join_splitting_hot_keys(ranked, first, key, hot_rows, "left"))
     else:
         joined = ranked.join(first, key, "inner")
-    return (joined.where(F.col("_order") == F.col("_first"))
-            .drop("_order", "_first", "_rows"))
+    return (joined.where(F.col("_order") == F.coalesce("_first", "_order"))
+            .drop("_order", "_first", "_last", "_rows"))
 
 
 def first_period_rows(conformed: DataFrame, key: str = "unique_row_id",
@@ -237,10 +243,11 @@ def held_rows(wh: Warehouse, service: str, months: list[str]) -> DataFrame:
 
 
 def append_rows(wh: Warehouse, service: str, fresh: DataFrame) -> DataFrame:
-    """Append rows that ``fresh_rows`` gave to the raw table; return it."""
-    # One file per partition and task would be many small ones, so rows are first gathered by partition.
-    fresh = fresh.select(*RAW_COLUMNS, *RAW_PARTITIONS).hint("rebalance", *RAW_PARTITIONS)
-    wh.write(fresh, raw_table_name(service), "append", RAW_PARTITIONS)
+    """Append rows that ``fresh_rows`` gave to the raw table; return it.
+
+    Rows arrive file by file and a file's trips are of few months, so each task writes few partitions as it is.
+    """
+    wh.write(fresh.select(*RAW_COLUMNS, *RAW_PARTITIONS), raw_table_name(service), "append", RAW_PARTITIONS)
     return read_raw(wh, service)
 
 
