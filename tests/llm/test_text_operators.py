@@ -8,6 +8,8 @@ import string
 import numpy as np
 import pyarrow as pa
 
+from pyspark.sql import functions as F
+
 from tripmart.llm import decontaminate, lines, near_duplicates, quality, repeats
 from tripmart.llm.components import components
 
@@ -144,6 +146,13 @@ def test_quality_model_finds_held_out_junk(spark):
     assert odd == {i: i == 907 for i, _ in ODD}
 
 
+def test_every_labelled_document_takes_part_in_the_forest(spark):
+    symbols = F.when(F.col("id") == 12_345, 40).otherwise(0).cast("long").alias("n_symbols")
+    alike = [symbols if c == "n_symbols" else F.lit(50).cast("long").alias(c) for c in quality.COUNTS]
+    trees = quality.grown_trees(spark.range(30_000).select(F.col("id").alias("doc_id"), *alike), 30_000)
+    assert len(trees) == quality.TREES and sum(len(column) > 1 for column, *_ in trees) == 1
+
+
 def test_benchmark_items_are_found_in_any_case(spark):
     items = [(k, f"{prose(50 + k, 20)}. {prose(80 + k, 8)}.") for k in range(20)] + [(98, None), (99, " ")]
     docs = [(k, prose(k, 200) + " " + items[k][1].upper() + "### " + prose(k + 1, 200)) for k in range(10)] + [(200 + k, prose(300 + k, 300)) for k in range(20)]

@@ -1,9 +1,9 @@
 """Quality rules: text statistics, hard limits and an isolation forest over the statistics.
 
 Junk documents look unlike most others in a few simple statistics (symbols, capitals, repeated
-words or lines). A forest of random splits isolates such documents after few cuts. The trees grow
-on a bounded sample of labelled documents; the path length below which a document counts as
-junk is the one that best separates the sample's good and bad labels.
+words or lines). A forest of random splits isolates such documents after few cuts. The labelled
+documents are dealt to the trees, so that all take part; the path length below which a document
+counts as junk is the one that best separates all good and bad labels.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.storage import written
 from tripmart.llm.words import Block, blocks, mix, windows
 
 SYMBOLS = np.zeros(256, bool)
@@ -23,8 +24,10 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words",
           "n_upper", "n_marks"]
 
-#: Labelled documents used to grow and calibrate the forest, at most.
-SAMPLE_ROWS = 20_000
+#: Trees of the forest, and documents that each needs at least; few documents go to several trees.
+TREES, TREE_ROWS = 100, 256
+#: Scores are told apart in steps of one part in this many, when the threshold is sought.
+SCORE_STEPS = 1 << 16
 #: The hard limits: words at least, and repeated words in a hundred at most.
 MIN_WORDS, MAX_REPEATED = 10, 20
 
@@ -89,25 +92,27 @@ def features(counts: dict[str, np.ndarray]) -> np.ndarray:
 class IsolationForest:
     """Trees of random splits; ``score`` is high for rows that few splits isolate."""
 
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7):
-        rng = np.random.default_rng(seed)
-        self.sample = min(sample, len(rows))
-        self.depth = max(1, int(np.ceil(np.log2(max(self.sample, 2)))))
-        self.trees = [self._grow(rows[rng.choice(len(rows), self.sample, replace=False)], rng) for _ in range(trees)]
+    depth = int(np.log2(TREE_ROWS))
+
+    def __init__(self, trees: list[tuple[np.ndarray, ...]], rows: float):
+        """``trees`` as ``grow`` gave them, from ``rows`` rows each on average."""
+        self.trees, self.usual = trees, max(self._unsplit(rows), 1e-9)
 
     @staticmethod
-    def _unsplit(n: int) -> float:
+    def _unsplit(n: float) -> float:
         """Mean depth at which a random tree would isolate one of ``n`` rows."""
         return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma if n > 2 else 0.5) - 2 * (n - 1) / n
 
-    def _grow(self, rows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    @classmethod
+    def grow(cls, rows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """One tree over ``rows``: each node's column and value to split at, first child (or -1) and path length."""
         column, value, child, length = [], [], [], []
         todo = [(rows, 0)]
         for part, depth in todo:  # grows while it is read: breadth first
             low, high = part.min(0), part.max(0)
             spread = np.flatnonzero(high > low)
-            column.append(0), value.append(np.inf), child.append(-1), length.append(depth + self._unsplit(len(part)))
-            if depth < self.depth and len(spread):
+            column.append(0), value.append(np.inf), child.append(-1), length.append(depth + cls._unsplit(len(part)))
+            if depth < cls.depth and len(spread):
                 column[-1] = rng.choice(spread)
                 value[-1] = rng.uniform(low[column[-1]], high[column[-1]])
                 child[-1] = len(todo)
@@ -124,19 +129,21 @@ class IsolationForest:
                 right = rows[each, column[node]] > value[node]
                 node = np.where(inner, child[node] + right, node)
             total += length[node]
-        return 2.0 ** (-total / len(self.trees) / max(self._unsplit(self.sample), 1e-9))
+        return 2.0 ** (-total / len(self.trees) / self.usual)
+
 
+def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score above which a document counts as bad, with the fewest mistakes per class.
 
-def best_threshold(scores: np.ndarray, bad: np.ndarray) -> float:
-    """The score above which a document counts as bad, with the fewest mistakes per class."""
-    if not bad.any() or bad.all():
+    ``scores`` are different ones; ``good`` and ``bad`` count the documents that have each.
+    """
+    if not bad.any() or not good.any():
         return np.inf
     order = np.argsort(scores)
-    s, b = scores[order], bad[order]
+    s, g, b = scores[order], good[order], bad[order]
     kept_bad = np.concatenate(([0], np.cumsum(b))) / b.sum()
-    lost_good = 1 - np.concatenate(([0], np.cumsum(~b))) / (~b).sum()
+    lost_good = 1 - np.concatenate(([0], np.cumsum(g))) / g.sum()
     cost = kept_bad + lost_good
-    cost[1:-1][s[1:] == s[:-1]] = np.inf  # equal scores can't be told apart
     k = int(np.argmin(cost))
     return float(np.mean(s[max(0, k - 1) : k + 1])) if 0 < k < len(s) else (np.inf if k else -np.inf)
 
@@ -160,28 +167,50 @@ def with_counts(docs: DataFrame, score=None, text: str = "text") -> DataFrame:
     return rows.mapInArrow(count, schema)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS):
-    """A forest and its threshold from at most ``sample_rows`` labelled documents, or None without labels."""
-    chosen = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "_quality")
-    rows = with_counts(sample).select(*COUNTS, "_quality").toPandas()
-    if not len(rows):
+def grown_trees(counted: DataFrame, rows: int) -> list[tuple[np.ndarray, ...]]:
+    """The forest's trees, each grown in a task of its own from the documents dealt to it; together they see all."""
+    copies = min(TREES, -(-TREES * TREE_ROWS // rows))
+    dealt = counted.select(*COUNTS, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_copy"), "doc_id").select(
+        *COUNTS, F.pmod(F.xxhash64("doc_id") + F.col("_copy"), F.lit(TREES)).cast("int").alias("tree"))
+
+    def grow(table: pa.Table) -> pa.Table:
+        number = table["tree"][0].as_py()
+        ordered = table.sort_by([(c, "ascending") for c in COUNTS])
+        tree = IsolationForest.grow(features({c: ordered[c].to_numpy() for c in COUNTS}), np.random.default_rng(number))
+        return pa.table({"tree": pa.array([number], pa.int32()), **{k: [v.tolist()] for k, v in zip(("at", "value", "child", "length"), tree)}})
+
+    grown = dealt.groupBy("tree").applyInArrow(grow, "tree int, at array<long>, value array<double>, child array<long>, length array<double>")
+    return [tuple(np.array(part) for part in r[1:]) for r in sorted(grown.collect())]
+
+
+def fit(docs: DataFrame, labels: DataFrame):
+    """A forest and its threshold from all labelled documents, or None without labels."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
+    counted = written(with_counts(docs.select("doc_id", "text").join(known, "doc_id")).drop("text"), "quality-counts")
+    rows = counted.count()
+    if not rows:
         return None
-    rows = rows.sort_values([*COUNTS, "_quality"])
-    table = features(rows)
-    forest = IsolationForest(table)
-    return forest, best_threshold(forest.score(table), rows["_quality"].to_numpy() == 0)
+    forest = IsolationForest(grown_trees(counted, rows), max(rows / TREES, min(rows, TREE_ROWS)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.round(forest.score(features({c: batch[c].to_numpy() for c in COUNTS})) * SCORE_STEPS)
+            yield pa.RecordBatch.from_arrays([pa.array(steps.astype(np.int64)), batch["_quality"]], ["step", "_quality"])
+
+    kind = counted.schema["_quality"].dataType.simpleString()
+    steps = (counted.select(*COUNTS, "_quality").mapInArrow(score, f"step long, _quality {kind}").groupBy("step")
+             .agg(F.count_if(F.col("_quality") != 0).alias("good"), F.count_if(F.col("_quality") == 0).alias("bad")).toPandas())
+    return forest, best_threshold(*(steps[c].to_numpy() / n for c, n in (("step", SCORE_STEPS), ("good", 1), ("bad", 1))))
 
 
-def judged(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``COUNTS``, ``anomaly``, ``base_failed`` and ``kept``.
 
     A null text counts as empty and fails the hard limits. Repeated rows are judged alike. Columns
     of ``docs`` that carry one of the added names are replaced. Without labels only the hard limits
-    decide. No document is compared with another, so there is no shuffle.
+    decide. No document is compared with another, so judging needs no shuffle.
     """
-    model = fit(docs, labels, sample_rows)
+    model = fit(docs, labels)
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     scored = with_counts(docs, lambda table: shared.value[0].score(table) if shared.value else np.zeros(len(table)))
