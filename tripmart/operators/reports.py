@@ -212,10 +212,14 @@ def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row that counts the rows on each side, and those without an equal partner on the other.
 
     Rows are equal if every column is, NULLs included; each pairs with one other at most. Columns: ``rows_before,
-    rows_after, rows_added, rows_removed``. Equal rows are added up before they are shuffled.
+    rows_after, rows_added, rows_removed``. A row is known by 128 bits hashed from all its values, so that wide
+    rows are not shuffled.
     """
-    sides = [df.select(*before.columns, F.lit(b).alias("_before"), F.lit(a).alias("_after")) for df, b, a in ((before, 1, 0), (after, 0, 1))]
-    counts = sides[0].unionByName(sides[1]).groupBy(*before.columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    # A hash passes over NULLs, so it is told where they are.
+    values = [v for c in before.columns for v in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    digest = [F.xxhash64(*values).alias("_row"), F.xxhash64(F.lit("again"), *values).alias("_again")]
+    sides = [df.select(*digest, F.lit(b).alias("_before"), F.lit(a).alias("_after")) for df, b, a in ((before, 1, 0), (after, 0, 1))]
+    counts = sides[0].unionByName(sides[1]).groupBy("_row", "_again").agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
     more = lambda a, b: F.coalesce(F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))), F.lit(0))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     return counts.agg(total("_before").alias("rows_before"), total("_after").alias("rows_after"),
