@@ -1,6 +1,7 @@
 """Idempotent loading: conform, first supplier wins, insert-only merge, replays."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,3 +199,11 @@ def test_backfill_shuffles_no_rows_when_few_come_again(spark, warehouse, monkeyp
     for found in (kept, loading.first_period_rows(conformed, wh=warehouse, name="many")):
         assert sorted((r.filename, r.fare_amount) for r in found.collect()) == [
             ("yellow_1data", 1.0), ("yellow_2data", 2.0), ("yellow_2data", 2.0), ("yellow_3data", 3.0)]
+
+
+def test_loading_generates_methods_that_java_compiles(spark, capsys):
+    feed = spark.range(3).selectExpr("'yellow_tripdata_2020-03_000.csv.gz' AS source_file",
+                                     *[f"CAST(id AS STRING) AS {h}" for h in YELLOW.headers])
+    loading.conform_to_raw(cleaning.clean_feed(feed, YELLOW), "yellow").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

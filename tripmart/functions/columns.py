@@ -25,7 +25,7 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # surrounded by optional white space.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # Period of a feed file, from names like yellow_tripdata_2020-03_000.csv.gz.
-PERIOD_PATTERN = r"_tripdata_(\d{4})-(\d{2})"
+PERIOD_PATTERN = r"_tripdata_(\d{4}-(\d{2}))"
 
 
 
@@ -81,7 +81,7 @@ def coerce_number(name: str) -> Column:
 
 def nullify_tokens_sql(c: str, tokens=NULL_TOKENS) -> str:
     listed = ", ".join(lit_sql(t) for t in tokens)
-    return f"CASE WHEN {c} IN ({listed}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN array_contains(array({listed}), {c}) THEN NULL ELSE {c} END"
 
 
 def nullify_tokens(name: str, tokens=NULL_TOKENS) -> Column:
@@ -89,11 +89,14 @@ def nullify_tokens(name: str, tokens=NULL_TOKENS) -> Column:
     return _expr(nullify_tokens_sql(name_sql(name), tokens))
 
 
-def strict_double_sql(c: str, what: str) -> str:
+def strict_number_sql(number: str, c: str, what: str) -> str:
+    """The ``number`` parsed from text ``c``, failing the job if the text is no finite number."""
     msg = lit_sql(f"{what}: not a number: ")
-    number = finite_sql(parse_number_sql(c))
-    return (f"CASE WHEN {c} IS NOT NULL AND ({number}) IS NULL "
-            f"THEN raise_error(concat({msg}, {c})) ELSE TRY_CAST({c} AS DOUBLE) END")
+    return f"coalesce({finite_sql(number)}, CASE WHEN {c} IS NOT NULL THEN raise_error(concat({msg}, {c})) END)"
+
+
+def strict_double_sql(c: str, what: str) -> str:
+    return strict_number_sql(parse_number_sql(c), c, what)
 
 
 def strict_double(name: str, what: str) -> Column:
@@ -106,19 +109,13 @@ def double_text_sql(c: str) -> str:
 
 
 def plain_number_text_sql(s: str) -> str:
-    """SQL turning Spark's text of a double (``s``) into plain shortest decimal text."""
-    mantissa = f"substring_index({s}, 'E', 1)"
-    unsigned = f"regexp_replace({mantissa}, '^-', '')"
-    digits = f"regexp_replace(replace({unsigned}, '.', ''), '0+$', '')"
-    point = f"(instr({unsigned}, '.') - 1 + CAST(substring_index({s}, 'E', -1) AS INT))"
-    n = f"length({digits})"
-    body = (f"CASE WHEN {point} <= 0 THEN concat('0.', repeat('0', -{point}), {digits}) "
-            f"WHEN {point} >= {n} THEN concat({digits}, repeat('0', {point} - {n})) "
-            f"ELSE concat(substring({digits}, 1, {point}), '.', "
-            f"substring({digits}, {point} + 1)) END")
-    sign = f"CASE WHEN startswith({mantissa}, '-') THEN '-' ELSE '' END"
-    return (f"CASE WHEN {s} LIKE '%E%' THEN concat({sign}, {body}) "
-            f"WHEN endswith({s}, '.0') THEN substring({s}, 1, length({s}) - 2) ELSE {s} END")
+    """SQL turning Spark's text of a double (``s``) into plain shortest decimal text.
+
+    That text always has a point. Exponents are rare, so only they are formatted anew, with more decimals than any
+    double has. The expression is kept short: code generated for wide rows has to stay small for Java to compile it.
+    """
+    expanded = f"format_string('%.340f', CAST({s} AS DOUBLE))"
+    return f"rtrim('.', rtrim('0', CASE WHEN {s} LIKE '%E%' THEN {expanded} ELSE {s} END))"
 
 
 def double_text(name: str) -> Column:
@@ -136,7 +133,8 @@ def timestamp_text(name: str) -> Column:
 
 
 def row_fingerprint_sql(parts: list[str], sep: str = "") -> str:
-    joined = ", ".join(f"coalesce({p}, '')" for p in parts)
+    # Without a separator, leaving out a NULL and taking it as empty are the same.
+    joined = ", ".join(f"coalesce({p}, '')" if sep else p for p in parts)
     return f"md5(concat_ws({lit_sql(sep)}, {joined}))"
 
 
@@ -167,10 +165,8 @@ def safe_int_sql(c: str, what: str = "value", is_text: bool = True) -> str:
         floored = (f"CASE WHEN length({c}) > 15 AND {text} RLIKE '^[+-]?[0-9]+[.][0-9]+$' "
                    f"THEN CAST(substring_index({text}, '.', 1) AS DOUBLE) - {below} ELSE {floored} END")
     msg = lit_sql(f"{what}: not an integer: ")
-    return (f"CASE WHEN ({c} IS NOT NULL AND {num} IS NULL) "
-            f"OR {floored} NOT BETWEEN -2147483648 AND 2147483647 "
-            f"THEN raise_error(concat({msg}, CAST({c} AS STRING))) "
-            f"ELSE CAST({floored} AS INT) END")
+    return (f"coalesce(CASE WHEN {c} IS NULL OR {num} IS NOT NULL THEN TRY_CAST({floored} AS INT) END, "
+            f"raise_error(concat({msg}, CAST({c} AS STRING))))")
 
 
 def safe_int(name: str, what: str | None = None) -> Column:
@@ -217,8 +213,7 @@ def month_start(name: str) -> Column:
 
 
 def file_period_sql(c: str) -> str:
-    p = lit_sql(PERIOD_PATTERN)
-    return f"concat_ws('-', regexp_extract({c}, {p}, 1), regexp_extract({c}, {p}, 2))"
+    return f"coalesce(nullif(regexp_extract({c}, {lit_sql(PERIOD_PATTERN)}, 1), ''), '-')"
 
 
 def file_period(name: str = "source_file") -> Column:
@@ -227,9 +222,7 @@ def file_period(name: str = "source_file") -> Column:
 
 
 def file_period_code_sql(c: str) -> str:
-    p = lit_sql(PERIOD_PATTERN)
-    return (f"(CAST(regexp_extract({c}, {p}, 1) AS INT) * 100 "
-            f"+ CAST(regexp_extract({c}, {p}, 2) AS INT))")
+    return f"CAST(replace(regexp_extract({c}, {lit_sql(PERIOD_PATTERN)}, 1), '-', '') AS INT)"
 
 
 def file_period_code(name: str = "source_file") -> Column:

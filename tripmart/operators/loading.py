@@ -20,9 +20,11 @@ from tripmart.functions.columns import (
     file_period_code,
     lineage_tag,
     name_sql,
+    parse_number,
     plain_number_text_sql,
     row_fingerprint_sql,
     strict_double,
+    strict_number_sql,
 )
 from tripmart.operators.joins import BROADCAST_MAX_BYTES, KEY_BYTES, checked_broadcast, data_bytes, new_rows
 from tripmart.schemas import BATCH_SCHEMA, MERGE_PARTITION, RAW_COLUMNS, RAW_SCHEMA
@@ -92,8 +94,9 @@ def conform_to_raw(cleaned: DataFrame, service: str, codes: str = "text",
     have = set(cleaned.columns)
     types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
     code_cols = [c for c in CODE_COLUMNS if c in have]
-    numeric = cleaned.select("*", *[strict_double(c, f"{service}.{c}").alias(f"_num_{c}")
-                                    for c in code_cols])
+    parsed = cleaned.select("*", *[parse_number(c).alias(f"_parsed_{c}") for c in code_cols])
+    numeric = parsed.select(*cleaned.columns, *[
+        F.expr(strict_number_sql(name_sql(f"_parsed_{c}"), name_sql(c), f"{service}.{c}")).alias(f"_num_{c}") for c in code_cols])
     staged, text_of = _staged_text(numeric)
     if codes == "text":
         staged = staged.select("*", *[F.col(f"_num_{c}").cast("string").alias(f"_code_{c}")
