@@ -135,6 +135,14 @@ def test_quality_counts_equal_brute_force(spark):
         assert tuple(int(got[c][k]) for c in quality.COUNTS[:5]) == expected
 
 
+def test_quality_labels_meet_counts_and_no_texts(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    counted = quality.labelled_counts(table(spark, [(1, "one two"), (2, None), (3, "three")]), labels)
+    assert {(r.doc_id, r.n_words, r._quality) for r in counted.collect()} == {(1, 2, 1), (2, 0, 0)}
+    join = counted._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
+    assert "MapInArrow" in join and "text" not in counted.columns
+
+
 def test_quality_model_finds_held_out_junk(spark):
     junk = lambda i: " ".join(w + "###" for w in prose(i, 60).split())
     rows = [(i, junk(i) if i % 6 == 0 else prose(i, 30 + i % 90)) for i in range(600)]

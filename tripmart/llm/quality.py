@@ -148,8 +148,8 @@ def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> flo
     return float(np.mean(s[max(0, k - 1) : k + 1])) if 0 < k < len(s) else (np.inf if k else -np.inf)
 
 
-def with_counts(docs: DataFrame, score=None, text: str = "text") -> DataFrame:
-    """``docs`` with the columns ``COUNTS`` (and ``score``, if a function of the features is given)."""
+def with_counts(docs: DataFrame, score=None, text: str = "text", keep=None) -> DataFrame:
+    """``docs`` (or its columns ``keep``) with the columns ``COUNTS`` (and ``score``, if a function of the features is given)."""
     names = [*COUNTS, *(["anomaly"] if score else [])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,7 @@ def with_counts(docs: DataFrame, score=None, text: str = "text") -> DataFrame:
                 out = [*(pa.array(counts[k]) for k in COUNTS), *([pa.array(score(features(counts)))] if score else [])]
                 yield pa.RecordBatch.from_arrays([*out, *batch.columns[1:]], [*names, *batch.schema.names[1:]])
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]
+    kept = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c not in names]
     rows = docs.select(F.col(text).alias("_text"), *kept)
     schema = ", ".join([*(f"{c} long" for c in COUNTS), *(["anomaly double"] if score else []),
                         *(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])])
@@ -183,10 +183,18 @@ def grown_trees(counted: DataFrame, rows: int) -> list[tuple[np.ndarray, ...]]:
     return [tuple(np.array(part) for part in r[1:]) for r in sorted(grown.collect())]
 
 
+def labelled_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``COUNTS`` and ``_quality`` of the labelled documents.
+
+    Texts are counted where they lie, so that only their counts are shuffled to the labels.
+    """
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
+    return with_counts(docs, keep=["doc_id"]).join(known, "doc_id")
+
+
 def fit(docs: DataFrame, labels: DataFrame):
     """A forest and its threshold from all labelled documents, or None without labels."""
-    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    counted = written(with_counts(docs.select("doc_id", "text").join(known, "doc_id")).drop("text"), "quality-counts")
+    counted = written(labelled_counts(docs, labels), "quality-counts")
     rows = counted.count()
     if not rows:
         return None
