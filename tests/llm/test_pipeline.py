@@ -21,3 +21,15 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(t[:40] for t in found if t) == sorted(t[:40] for t in (a, b, c, d))
     assert found.count(None) == 2 and found.count("") == 1
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
+def test_dropping_rows_leaves_their_texts_in_place(spark):
+    rows = spark.range(0, 300, 1, 3).selectExpr("id * 40 + if(id > 200, 1L << 33, 0) as _row", "'text' as text")
+    dropped = rows.where("_row % 3 = 0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.without_rows(rows, corpus_pipeline.row_bits(dropped))
+        assert sorted(r._row for r in kept.collect()) == sorted(r._row for r in rows.where("_row % 3 > 0").collect())
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
