@@ -63,6 +63,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_long_documents_that_are_too_unlike_are_no_candidates():
+    shared, own = np.split(np.random.default_rng(5).integers(0, 2**63, 425 + 12 * 75, dtype=np.uint64), [425])
+    sets = [np.concatenate((shared, part)) for part in own.reshape(12, 75)]  # 425 of 575 shared: 74 in a hundred
+    marks = near_duplicates.marked(np.concatenate(sets), np.repeat(np.arange(12), 500), 12).reshape(12, -1)
+    zeros = [0] * 12
+    group = pa.RecordBatch.from_pydict({"band": zeros, "low": zeros, "high": zeros, "chunk": zeros, "a": range(12), "n": [500] * 12,
+                                        "component": range(12), "marks": marks.view(np.int64).tolist()})
+    assert sum(batch.num_rows for batch in near_duplicates._possible(80, True)([group])) == 0
+    assert sum(batch.num_rows for batch in near_duplicates._possible(70, True)([group])) >= 66
+
+
 def test_near_duplicates_of_rows_without_id_and_of_no_rows(spark):
     rows = [(None, prose(1, 50)), (1, prose(1, 50)), (1, prose(1, 50))]
     got = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates.near_duplicates(table(spark, rows)).collect())

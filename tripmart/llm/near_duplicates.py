@@ -25,8 +25,9 @@ BANDS, ROWS = 16, 3
 PERCENT = 80
 WIDTH = 5
 
-#: Words of 64 bits in which a document marks its shingles.
-MARKS = 16
+#: Words of 64 bits in which a document marks its shingles. Shingles that share a bit hide differences, so with few
+#: words many unlike documents of a large group have to be compared by their texts.
+MARKS = 64
 #: Members of a bucket that are compared with as many others at once.
 CHUNK = 1024
 #: Words of 64 bits in the filter that picks the texts worth comparing; it is broadcast, at 16 bytes a word.
